@@ -14,11 +14,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.functions import period
 from ledgerlake.functions.period import as_date
-from ledgerlake.operators import reports
-from ledgerlake.plans import layers
-from ledgerlake.sources import tables
+from ledgerlake.operators import approx, ordering, quality, reports, transforms
+from ledgerlake.plans import layers, refresh, sql_access, storage
+from ledgerlake.sources import files, schemas, tables
 
 # Run date of the reports when neither an argument nor the session names one.
 DEFAULT_RUN_DATE = dt.date(2026, 7, 15)
@@ -196,3 +198,219 @@ def weekday_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     return reports.dashboard_kpis(gold(spark, data_dir), run_date(spark))
+
+
+# Data quality ------------------------------------------------------------------
+
+def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line typed as in silver, nothing dropped."""
+    return quality.typed_lines(tables.raw_invoice_lines(spark, data_dir))
+
+
+def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines typed and cleaned as in silver, over all history."""
+    raw = tables.raw_invoice_lines(spark, data_dir)
+    return layers.silver_sales(transforms.project_bronze(raw))
+
+
+def silver_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze lines that silver drops, with the first rule each breaks."""
+    return quality.silver_rejects(bronze(spark, data_dir))
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined bronze lines per reason."""
+    return quality.reject_reason_counts(silver_rejects_quarantine(spark, data_dir))
+
+
+def column_profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks and distinct values of every landed source column."""
+    return quality.column_profile(tables.raw_invoice_lines(spark, data_dir))
+
+
+def duplicate_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice line numbers landed more than once."""
+    return quality.duplicate_invoice_lines(tables.raw_invoice_lines(spark, data_dir))
+
+
+def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines landed more than 30 days after their sale day, per sale month."""
+    return quality.late_lines(tables.raw_invoice_lines(spark, data_dir))
+
+
+def latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landed version of every invoice line."""
+    return quality.latest_versions(tables.raw_invoice_lines(spark, data_dir))
+
+
+def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver counties without a region, with their lines and revenue."""
+    return quality.unmatched_counties(silver(spark, data_dir), regions(spark, data_dir))
+
+
+def county_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched counties that match the lookup after trimming and upper-casing."""
+    lookup = regions(spark, data_dir)
+    unmatched = quality.unmatched_counties(silver(spark, data_dir), lookup)
+    return quality.county_match_repair(unmatched, lookup)
+
+
+def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys listed more than once."""
+    return quality.lookup_key_conflicts(regions(spark, data_dir))
+
+
+def store_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores reported under several counties or cities in the period."""
+    return quality.store_attribute_conflicts(silver(spark, data_dir))
+
+
+def returns_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned bottles and dollars per store in the period."""
+    return quality.returns_by_store(bronze(spark, data_dir))
+
+
+def store_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sale day, active days and lines per store, all history."""
+    return quality.store_activity_span(clean_history(spark, data_dir))
+
+
+def new_stores_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores making their first recorded sale per month."""
+    return quality.new_stores_by_month(store_activity_span(spark, data_dir))
+
+
+def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items with the highest revenue in the period."""
+    return quality.top_items_by_revenue(silver(spark, data_dir))
+
+
+# Approximate reports -------------------------------------------------------------
+
+def approx_invoices_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct invoices per store and month."""
+    return approx.approx_invoices_by_store_month(gold(spark, data_dir))
+
+
+def approx_distinct_stores_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stores per county."""
+    return approx.approx_distinct_stores_by_county(silver(spark, data_dir))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate line-amount percentiles per category."""
+    return approx.approx_line_amount_quantiles(gold(spark, data_dir))
+
+
+def approx_heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items holding a large share of cleaned lines."""
+    return approx.heavy_hitter_items(silver(spark, data_dir))
+
+
+def sampled_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue estimated from a 10% sample of gold lines."""
+    return approx.sampled_total_revenue(gold(spark, data_dir))
+
+
+# Extracts ---------------------------------------------------------------------------
+
+# Row cap of one extract request to the source API.
+EXTRACT_ROW_CAP = 10_000_000
+
+
+def sorted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze in the source's date order with each row's position."""
+    return ordering.with_positions(bronze(spark, data_dir), transforms.bronze_order_keys())
+
+
+def capped_extract(spark: SparkSession, data_dir: str, n: int = EXTRACT_ROW_CAP) -> DataFrame:
+    """The first ``n`` rows of the sorted extract."""
+    return sorted_extract(spark, data_dir).filter(F.col("row_no") <= n)
+
+
+def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting-period bounds of every run date among the API requests."""
+    dates = tables.api_pages(spark, data_dir).select("as_of").distinct()
+    return dates.select(
+        "as_of",
+        period.period_start_col("as_of").alias("period_start"),
+        period.period_end_col("as_of").alias("period_end"),
+    )
+
+
+# Stored layers and refresh runs -------------------------------------------------
+
+def fresh_store(spark: SparkSession) -> storage.LayerStore:
+    """A layer store with its own namespaces, for one self-contained run."""
+    return storage.LayerStore(spark, prefix=storage.unique_name("run_"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Refresh every layer for the run date and return the stored gold table."""
+    return refresh.full_refresh(
+        fresh_store(spark),
+        tables.raw_invoice_lines(spark, data_dir),
+        tables.county_regions(spark, data_dir),
+        run_date(spark, as_of),
+    )
+
+
+def rolling_refresh_next_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Refresh a month before the run date, then on the run date, on the same
+    tables; per run, the months its gold table holds."""
+    last = run_date(spark, as_of)
+    first = refresh.monthly_run_dates(dt.date(last.year - 1, last.month, last.day), last)[-2]
+    return refresh.replay_refreshes(
+        fresh_store(spark),
+        tables.raw_invoice_lines(spark, data_dir),
+        tables.county_regions(spark, data_dir),
+        [first, last],
+    )
+
+
+# First run date of the monthly replay of the landed history.
+REPLAY_FIRST_RUN_DATE = dt.date(2025, 6, 15)
+
+
+def rolling_refresh_replay(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Replay the monthly refresh from the first replay date through the run
+    date; per run, the months its gold table holds."""
+    return refresh.replay_refreshes(
+        fresh_store(spark),
+        tables.raw_invoice_lines(spark, data_dir),
+        tables.county_regions(spark, data_dir),
+        refresh.monthly_run_dates(REPLAY_FIRST_RUN_DATE, run_date(spark, as_of)),
+    )
+
+
+def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export gold as CSV files with a header and read the export back."""
+    folder = f"{storage.warehouse_root(spark)}/exports/{storage.unique_name('gold_csv_')}"
+    path = files.write_csv(gold(spark, data_dir), folder)
+    return files.read_csv_export(spark, path, schemas.GOLD_SCHEMA)
+
+
+# Liters and revenue per region, year and month: the analyst query run over
+# the stored gold table.
+REGION_MONTH_ANALYST_SQL = """
+SELECT Region,
+       year(to_date(sale_date)) AS year,
+       month(to_date(sale_date)) AS month,
+       CAST(SUM(try_cast(sale_liters AS DECIMAL(18, 2))) AS DOUBLE) AS liters,
+       CAST(SUM(try_cast(sale_dollars AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM {gold}
+GROUP BY Region, year(to_date(sale_date)), month(to_date(sale_date))
+"""
+
+
+def sql_over_gold(spark: SparkSession, data_dir: str, query: str = REGION_MONTH_ANALYST_SQL) -> DataFrame:
+    """Refresh the layers, then answer an analyst's SQL over the stored gold
+    table (``{gold}`` in the text names it)."""
+    store = fresh_store(spark)
+    refresh.full_refresh(
+        store,
+        tables.raw_invoice_lines(spark, data_dir),
+        tables.county_regions(spark, data_dir),
+        run_date(spark),
+    )
+    return sql_access.run_sql(store, query)

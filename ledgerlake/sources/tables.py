@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.sources.schemas import RAW_SCHEMA
+
 RAW_INVOICE_LINES = "raw_invoice_lines"
 API_PAGES = "api_pages"
 COUNTY_REGIONS = "county_regions"
@@ -25,8 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed invoice-line records: twenty text fields plus ``fetched_at``."""
-    return read_table(spark, data_dir, RAW_INVOICE_LINES)
+    """Landed invoice-line records: twenty text fields plus ``fetched_at``,
+    read with an explicit schema so every source field stays text."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_INVOICE_LINES))
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
