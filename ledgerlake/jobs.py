@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import period
 from ledgerlake.functions.period import as_date
 from ledgerlake.operators import approx, ordering, quality, reports, transforms
-from ledgerlake.plans import layers, refresh, sql_access, storage
-from ledgerlake.sources import files, schemas, tables
+from ledgerlake.plans import api_refresh, layers, refresh, sql_access, storage
+from ledgerlake.sources import api_pages, files, schemas, tables
 
 # Run date of the reports when neither an argument nor the session names one.
 DEFAULT_RUN_DATE = dt.date(2026, 7, 15)
@@ -414,3 +414,70 @@ def sql_over_gold(spark: SparkSession, data_dir: str, query: str = REGION_MONTH_
         run_date(spark),
     )
     return sql_access.run_sql(store, query)
+
+
+# Paged API ---------------------------------------------------------------------------
+
+def page_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract request's pages in link order from its first page."""
+    chains = api_pages.page_chains(tables.api_pages(spark, data_dir))
+    return chains.select("request_id", "hop", "page_no", "url", "fetched")
+
+
+def api_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract request: completeness, stop page, retries and failures."""
+    return api_pages.request_outcomes(tables.api_pages(spark, data_dir))
+
+
+def land_api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of complete requests, landed as raw JSON lines and listed."""
+    pages = tables.api_pages(spark, data_dir)
+    records = api_pages.chain_records(pages)
+    folder = f"{storage.warehouse_root(spark)}/landing/{storage.unique_name('api_')}"
+    landed = files.write_json_lines(
+        records.select(
+            F.to_json(F.struct("request_id", "as_of", "page_no", "record_index")).alias("_meta"),
+            "record",
+        ).select(F.concat(F.lit('{"meta":'), "_meta", F.lit(',"record":'), "record", F.lit("}")).alias("value")),
+        folder,
+    )
+    back = spark.read.text(landed).select(
+        F.get_json_object("value", "$.meta").alias("meta"),
+        F.try_parse_json("value").alias("v"),
+    )
+    return back.select(
+        F.get_json_object("meta", "$.request_id").cast("long").alias("request_id"),
+        F.get_json_object("meta", "$.as_of").cast("date").alias("as_of"),
+        F.get_json_object("meta", "$.page_no").cast("int").alias("page_no"),
+        F.get_json_object("meta", "$.record_index").cast("int").alias("record_index"),
+        F.try_variant_get("v", "$.record.invoice_line_no", "string").alias("invoice_line_no"),
+    )
+
+
+def parse_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of complete requests as the twelve bronze text fields."""
+    return api_pages.parsed_records(tables.api_pages(spark, data_dir))
+
+
+def schema_drift_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON keys of the API records and how often their values are not text."""
+    return api_pages.schema_drift(api_pages.chain_records(tables.api_pages(spark, data_dir)))
+
+
+def bronze_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after applying every extract request as a refresh run."""
+    store = fresh_store(spark)
+    result = api_refresh.bronze_from_api(store, tables.api_pages(spark, data_dir))
+    if result is None:
+        return spark.createDataFrame([], schemas.BRONZE_SCHEMA)
+    return result
+
+
+def merge_api_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row-per-line silver table after upserting API records."""
+    as_of = run_date(spark)
+    latest = quality.latest_versions(tables.raw_invoice_lines(spark, data_dir))
+    target = api_refresh.clean_records(transforms.project_bronze(latest), as_of)
+    return api_refresh.merge_api_into_silver(
+        fresh_store(spark), target, tables.api_pages(spark, data_dir), as_of
+    )

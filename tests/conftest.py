@@ -27,8 +27,14 @@ def scale_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO_ROOT, os.environ.get("PYTHONPATH")) if p
+    )
     scratch = tempfile.mkdtemp(prefix="ledgerlake-tests-")
     session = (
         SparkSession.builder.master("local[*]")
