@@ -21,6 +21,12 @@ from ledgerlake.functions.period import as_date
 from ledgerlake.operators import approx, ordering, quality, reports, transforms
 from ledgerlake.plans import api_refresh, layers, refresh, sql_access, storage
 from ledgerlake.sources import api_pages, files, schemas, tables
+from ledgerlake.streaming import landing as stream_landing
+from ledgerlake.streaming import on_time as stream_on_time
+from ledgerlake.streaming import pages as stream_pages
+from ledgerlake.streaming import sinks as stream_sinks
+from ledgerlake.streaming import sources as stream_sources
+from ledgerlake.streaming import versions as stream_versions
 
 # Run date of the reports when neither an argument nor the session names one.
 DEFAULT_RUN_DATE = dt.date(2026, 7, 15)
@@ -481,3 +487,62 @@ def merge_api_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_refresh.merge_api_into_silver(
         fresh_store(spark), target, tables.api_pages(spark, data_dir), as_of
     )
+
+
+# Streams -------------------------------------------------------------------------------
+#
+# Each job reads a landed table as a file stream, runs the streaming query
+# until everything available has arrived, and returns the table the stream
+# maintains.
+
+def _stream_root(spark: SparkSession, purpose: str) -> str:
+    return f"{storage.warehouse_root(spark)}/streams/{storage.unique_name(purpose + '_')}"
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_sources.raw_lines_stream(spark, data_dir, f"{tables.RAW_INVOICE_LINES}.parquet")
+
+
+def streaming_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land arriving lines into an append-only bronze table."""
+    root = _stream_root(spark, "bronze_landing")
+    query = stream_landing.start_bronze_landing(
+        _raw_stream(spark, data_dir), f"{root}/bronze", f"{root}/_checkpoint"
+    )
+    stream_sinks.run_available(query)
+    return stream_landing.read_landed(spark, f"{root}/bronze")
+
+
+def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row-per-line silver table maintained from arriving lines."""
+    query, out = stream_versions.start_line_upsert(
+        _raw_stream(spark, data_dir), _stream_root(spark, "silver_upsert")
+    )
+    stream_sinks.run_available(query)
+    return out.silver(spark)
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lines and revenue kept current as lines arrive and are revised."""
+    query, out = stream_versions.start_line_upsert(
+        _raw_stream(spark, data_dir), _stream_root(spark, "daily_revenue")
+    )
+    stream_sinks.run_available(query)
+    return out.daily_revenue(spark)
+
+
+def on_time_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of lines arriving within 30 days of their sale day."""
+    query, out = stream_on_time.start_on_time_revenue(
+        _raw_stream(spark, data_dir), _stream_root(spark, "on_time")
+    )
+    stream_sinks.run_available(query)
+    return out.daily_revenue(spark)
+
+
+def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each API request, emitted once its page chain completes."""
+    pages = stream_sources.api_pages_stream(spark, data_dir, f"{tables.API_PAGES}.parquet")
+    query, out = stream_pages.start_page_ingest(pages, _stream_root(spark, "page_ingest"))
+    stream_sinks.run_available(query)
+    return out.emitted_records(spark)
