@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import period
 from ledgerlake.functions.period import as_date
-from ledgerlake.operators import approx, ordering, quality, reports, transforms
+from ledgerlake.operators import approx, models, ordering, quality, reports, transforms
 from ledgerlake.plans import api_refresh, layers, refresh, sql_access, storage
 from ledgerlake.sources import api_pages, files, schemas, tables
 from ledgerlake.streaming import landing as stream_landing
@@ -546,3 +546,28 @@ def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query, out = stream_pages.start_page_ingest(pages, _stream_root(spark, "page_ingest"))
     stream_sinks.run_available(query)
     return out.emitted_records(spark)
+
+
+# Models and statistics ---------------------------------------------------------------
+
+def category_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category of held-out items from their descriptions."""
+    return models.predict_categories(tables.raw_invoice_lines(spark, data_dir))
+
+
+def store_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores grouped into segments by category mix and size."""
+    return models.segment_stores(gold(spark, data_dir))
+
+
+def regional_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's revenue per region from the monthly history."""
+    history = layers.gold_sales(clean_history(spark, data_dir), regions(spark, data_dir))
+    monthly = reports.region_month_summary(history.filter(F.col("sale_date").isNotNull()))
+    return models.forecast_next_month(monthly, run_date(spark))
+
+
+def line_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines of all history whose amount is unusual for their item
+    and bottle count."""
+    return models.amount_anomalies(clean_history(spark, data_dir))
