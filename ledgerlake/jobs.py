@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import period
+from ledgerlake.functions import casts, period
 from ledgerlake.functions.period import as_date
 from ledgerlake.operators import approx, models, ordering, quality, reports, transforms
 from ledgerlake.plans import api_refresh, layers, refresh, sql_access, storage
@@ -571,3 +571,187 @@ def line_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines of all history whose amount is unusual for their item
     and bottle count."""
     return models.amount_anomalies(clean_history(spark, data_dir))
+
+
+# Single operators over whole tables ----------------------------------------------------
+#
+# Each of these applies one building block of the refresh to a whole landed
+# table, so the block can be run, timed and checked on its own.
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.raw_invoice_lines(spark, data_dir)
+
+
+def project_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve bronze source fields of every landed line."""
+    return transforms.project_bronze(_raw(spark, data_dir))
+
+
+def retype_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line's bronze fields replaced in place by silver's casts."""
+    return transforms.retype_columns(transforms.project_bronze(_raw(spark, data_dir)))
+
+
+def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze fields of every landed line with ``date`` renamed ``sale_date``."""
+    return transforms.rename_column(transforms.project_bronze(_raw(spark, data_dir)))
+
+
+def filter_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landed lines whose bottles, dollars and liters are above zero."""
+    return transforms.filter_positive(quality.typed_lines(_raw(spark, data_dir)))
+
+
+def filter_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landed lines whose identifiers and labels are all present."""
+    return transforms.filter_required(quality.typed_lines(_raw(spark, data_dir)))
+
+
+def filter_lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup rows that have a county key."""
+    return transforms.filter_lookup_key(tables.county_regions(spark, data_dir))
+
+
+def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines whose sale day lies in the reporting period."""
+    return transforms.filter_period(_raw(spark, data_dir), run_date(spark))
+
+
+def project_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine gold columns of the period's silver lines."""
+    return transforms.project_gold(silver(spark, data_dir))
+
+
+def join_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines of all history with their region attached."""
+    return transforms.join_region(
+        transforms.project_gold(clean_history(spark, data_dir)), regions(spark, data_dir)
+    )
+
+
+def project_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold columns of the region join of all cleaned history."""
+    return transforms.project_joined(join_region(spark, data_dir))
+
+
+def scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line's raw text next to each scalar function's result."""
+    raw = _raw(spark, data_dir)
+    return raw.select(
+        "invoice_line_no",
+        "date",
+        casts.date_prefix("date").alias("date_prefix"),
+        casts.parse_day("date").alias("parsed_day"),
+        casts.sale_date_text("date").alias("formatted_day"),
+        "sale_bottles",
+        casts.truncating_int("sale_bottles").alias("bottles_int"),
+        "sale_dollars",
+        casts.decimal_double("sale_dollars").alias("dollars_double"),
+        casts.rounded_amount("sale_dollars").alias("dollars_rounded"),
+        "store",
+        casts.as_text("store").alias("store_text"),
+    )
+
+
+def date_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten characters of every landed date."""
+    return _raw(spark, data_dir).select("date", casts.date_prefix("date").alias("date_prefix"))
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale day of every landed date, null when unreadable."""
+    return _raw(spark, data_dir).select("date", casts.parse_day("date").alias("sale_day"))
+
+
+def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale day of every landed date written back as ``yyyy-MM-dd``."""
+    return _raw(spark, data_dir).select("date", casts.sale_date_text("date").alias("sale_date"))
+
+
+def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole bottles of every landed line, null when not a plain number."""
+    return _raw(spark, data_dir).select(
+        "sale_bottles", casts.truncating_int("sale_bottles").alias("bottles")
+    )
+
+
+def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollars and liters of every landed line read as doubles."""
+    return _raw(spark, data_dir).select(
+        "sale_dollars", casts.decimal_double("sale_dollars").alias("dollars"),
+        "sale_liters", casts.decimal_double("sale_liters").alias("liters"),
+    )
+
+
+def round_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollars and liters of every landed line rounded half-up to the cent."""
+    return _raw(spark, data_dir).select(
+        "sale_dollars", casts.rounded_amount("sale_dollars").alias("dollars"),
+        "sale_liters", casts.rounded_amount("sale_liters").alias("liters"),
+    )
+
+
+def cast_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight identifier and label columns of every landed line as text."""
+    raw = _raw(spark, data_dir)
+    return raw.select(*[casts.as_text(c).alias(c) for c in schemas.REQUIRED_COLUMNS])
+
+
+def period_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day of the reporting period of every request's run date."""
+    return period_bounds(spark, data_dir).select("as_of", "period_start")
+
+
+def period_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last day of the reporting period of every request's run date."""
+    return period_bounds(spark, data_dir).select("as_of", "period_end")
+
+
+# Sources and sinks ------------------------------------------------------------------
+
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines read from Parquet."""
+    return files.scan_parquet(spark, tables.table_path(data_dir, tables.RAW_INVOICE_LINES))
+
+
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze written to a fresh Parquet version folder and read back."""
+    folder = f"{storage.warehouse_root(spark)}/parquet/{storage.unique_name('bronze_')}"
+    return files.scan_parquet(spark, files.write_parquet(bronze(spark, data_dir), folder))
+
+
+def sink_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze stored as a layer table and read back by name."""
+    store = fresh_store(spark)
+    store.write(storage.BRONZE, storage.SALES_TABLE, bronze(spark, data_dir))
+    return store.read(storage.BRONZE, storage.SALES_TABLE)
+
+
+def scan_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and the lookup read from stored layer tables after a refresh."""
+    store = fresh_store(spark)
+    refresh.full_refresh(store, _raw(spark, data_dir), tables.county_regions(spark, data_dir), run_date(spark))
+    return store.read(storage.SILVER, storage.SALES_TABLE)
+
+
+def sink_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of complete API requests landed as JSON lines, read back as text."""
+    records = api_pages.chain_records(tables.api_pages(spark, data_dir))
+    folder = f"{storage.warehouse_root(spark)}/landing/{storage.unique_name('records_')}"
+    path = files.write_json_lines(records.select(F.col("record").alias("value")), folder)
+    return spark.read.text(path)
+
+
+def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed JSON-line records read with the explicit twelve-field text schema."""
+    records = api_pages.chain_records(tables.api_pages(spark, data_dir))
+    folder = f"{storage.warehouse_root(spark)}/landing/{storage.unique_name('records_')}"
+    path = files.write_json_lines(records.select(F.col("record").alias("value")), folder)
+    return files.scan_json(spark, path)
+
+
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup exported as CSV and read back with a header, all text."""
+    folder = f"{storage.warehouse_root(spark)}/exports/{storage.unique_name('regions_csv_')}"
+    path = files.write_csv(tables.county_regions(spark, data_dir), folder)
+    return files.scan_csv(spark, path)
