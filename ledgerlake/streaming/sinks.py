@@ -9,6 +9,7 @@ replayed batch never doubles its rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -37,16 +38,19 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int, partition_by: st
     writer.parquet(path)
 
 
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema, keep_batch_id: bool = False) -> DataFrame:
     """Every committed batch written by :func:`write_batch_once`.
 
-    An empty or missing folder gives an empty DataFrame with the schema."""
+    With ``keep_batch_id`` the batch id is kept as a column, so filters on
+    it prune whole batch folders.  An empty or missing folder gives an empty
+    DataFrame with the schema."""
     try:
-        return spark.read.schema(schema).parquet(folder).drop("batch_id")
+        df = spark.read.schema(schema).parquet(folder)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        df = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+    return df if keep_batch_id else df.drop("batch_id")
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -1,34 +1,31 @@
 """Continuous upsert of invoice lines, latest version winning.
 
-Arriving raw lines are keyed by invoice line number.  A stateful operator
-(``applyInPandasWithState``) keeps, per line, the latest version seen so far
-(greatest ``fetched_at``, ties broken by the source columns as text) in
-Spark's state store, which is partitioned by key and checkpointed with the
-query.  When a batch brings a newer version, the operator emits a
-retraction of the old version and the new version; a line whose version
-does not change emits nothing.
-
-Two outputs are kept from that change stream, each appended per batch and
-at most once:
-
-* the silver changes, whose newest row per line is the silver table
-  (merge on read; compaction rewrites it into one row per line);
-* daily deltas, +1 line and +amount for a new version's day and -1 and
-  -amount for the retracted version's day, whose sums are the daily totals.
-  A revision that moves a line's amount or day never counts twice.
+Arriving raw lines are keyed by invoice line number.  A streaming
+aggregation keeps, per line, the latest version seen so far (``max`` over a
+struct of ``fetched_at`` and the source columns, so ties are broken by the
+columns as text with null lowest) in Spark's state store, partitioned by
+key and checkpointed with the query.  In update mode every micro-batch
+emits the current latest version of each line it touched.
+
+Each batch is then merged, at most once, into two append-only outputs:
+
+* silver changes: the lines whose latest version changed, with the new
+  version.  The newest row per line is the silver table (merge on read;
+  compaction rewrites it into one row per line).
+* daily deltas: for each changed line, +1 line and +amount on the new
+  version's day, and -1 and -amount on the day of the version published
+  before (looked up among earlier batches' changes).  Their sums are the
+  daily totals, so a revision that moves a line's amount or day never
+  counts twice.
+
+All of it runs on the JVM: the state store, the merge join and the sums.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.casts import cents
 from ledgerlake.operators import transforms
@@ -37,15 +34,11 @@ from ledgerlake.sources.schemas import BRONZE_COLUMNS, RAW_SOURCE_COLUMNS
 from ledgerlake.streaming import sinks
 
 KEY = "invoice_line_no"
-VERSION_COLUMNS = ["fetched_us"] + RAW_SOURCE_COLUMNS
-
-STATE_SCHEMA = T.StructType(
-    [T.StructField("fetched_us", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in RAW_SOURCE_COLUMNS]
-)
+VALUE_COLUMNS = ["fetched_us"] + [c for c in RAW_SOURCE_COLUMNS if c != KEY]
 
 CHANGE_SCHEMA = T.StructType(
-    [T.StructField("sign", T.IntegerType())] + STATE_SCHEMA.fields
+    [T.StructField(KEY, T.StringType()), T.StructField("fetched_us", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in RAW_SOURCE_COLUMNS if c != KEY]
 )
 
 DELTA_SCHEMA = T.StructType([
@@ -55,49 +48,36 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-def _rank(version: tuple) -> tuple:
-    """Order of versions: fetch time, then source columns as text, null lowest."""
-    return (version[0],) + tuple((0, "") if v is None else (1, v) for v in version[1:])
+def latest_versions_stream(raw_stream: DataFrame) -> DataFrame:
+    """Per line, the latest version seen so far (a streaming aggregation)."""
+    versions = raw_stream.filter(F.col(KEY).isNotNull()).select(
+        KEY, F.unix_micros("fetched_at").alias("fetched_us"), *[c for c in RAW_SOURCE_COLUMNS if c != KEY]
+    )
+    latest = versions.groupBy(KEY).agg(F.max(F.struct(*VALUE_COLUMNS)).alias("_v"))
+    return latest.select(KEY, *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
 
 
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for row in pdf[VERSION_COLUMNS].itertuples(index=False, name=None):
-            row = tuple(None if (v is None or (isinstance(v, float) and v != v)) else v for v in row)
-            row = (int(row[0]),) + row[1:]
-            if best is None or _rank(row) > _rank(best):
-                best = row
-    old = tuple(state.get) if state.exists else None
-    if best is None or (old is not None and _rank(best) <= _rank(old)):
-        return
-    state.update(best)
-    out = [(1,) + best]
-    if old is not None:
-        out.append((-1,) + old)
-    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+def newest(changes: DataFrame) -> DataFrame:
+    """The newest version per line among change rows."""
+    best = changes.groupBy(KEY).agg(F.max(F.struct(*VALUE_COLUMNS)).alias("_v"))
+    return best.select(KEY, *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
 
 
-def line_changes(raw_stream: DataFrame) -> DataFrame:
-    """The change stream of latest versions per invoice line."""
-    versions = raw_stream.filter(F.col(KEY).isNotNull()).select(
-        F.unix_micros("fetched_at").alias("fetched_us"), *RAW_SOURCE_COLUMNS
-    )
-    return versions.groupBy(KEY).applyInPandasWithState(
-        _track, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def clean_with_sign(versions: DataFrame, sign: int) -> DataFrame:
+    """Versions typed and filtered by the silver rules (no period), dated,
+    with a +1 or -1 sign."""
+    typed = layers.typed_sales(versions.select(*BRONZE_COLUMNS))
+    clean = transforms.filter_required(transforms.filter_positive(typed))
+    return clean.filter(F.col("sale_date").isNotNull()).select(
+        "sale_date", "sale_dollars", F.lit(sign).alias("sign")
     )
 
 
-def clean_versions(changes: DataFrame) -> DataFrame:
-    """Changes typed and filtered by the silver rules, no period filter."""
-    typed = layers.typed_sales(changes.select(*BRONZE_COLUMNS, "sign", "fetched_us"), keep=["sign", "fetched_us"])
-    return transforms.filter_required(transforms.filter_positive(typed))
-
-
-def daily_deltas(changes: DataFrame) -> DataFrame:
-    """Per sale day, the change in lines and cents a batch of changes makes."""
-    clean = clean_versions(changes).filter(F.col("sale_date").isNotNull())
-    return clean.groupBy("sale_date").agg(
+def daily_deltas(new_versions: DataFrame, old_versions: DataFrame) -> DataFrame:
+    """Per sale day, the change in lines and cents from replacing the old
+    versions by the new ones."""
+    signed = clean_with_sign(new_versions, 1).unionByName(clean_with_sign(old_versions, -1))
+    return signed.groupBy("sale_date").agg(
         F.sum("sign").cast("long").alias("lines"),
         F.sum(F.col("sign") * F.coalesce(cents("sale_dollars"), F.lit(0))).cast("long").alias("cents"),
     )
@@ -112,19 +92,31 @@ class LineVersionSinks:
         self.deltas = f"{self.root}/daily_deltas"
         self.checkpoint = f"{self.root}/_checkpoint"
 
+    def published_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Change rows of batches before ``batch_id`` (partition-pruned)."""
+        changes = sinks.read_batches(spark, self.changes, CHANGE_SCHEMA, keep_batch_id=True)
+        return changes.filter(F.col("batch_id") < batch_id).drop("batch_id")
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        sinks.write_batch_once(batch.filter("sign = 1"), self.changes, batch_id)
-        sinks.write_batch_once(daily_deltas(batch), self.deltas, batch_id)
-        batch.unpersist()
+        spark = batch.sparkSession
+        touched = batch.select(F.col(KEY).alias("_touched"))
+        earlier = self.published_before(spark, batch_id)
+        before = newest(earlier.join(touched, earlier[KEY] == touched["_touched"], "left_semi"))
+        before = before.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLUMNS])
+        new_struct = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
+        old_struct = F.struct(*[F.col(f"_old_{c}").alias(c) for c in VALUE_COLUMNS])
+        joined = batch.join(before, KEY, "left")
+        changed = joined.filter(F.col("_old_fetched_us").isNull() | (new_struct > old_struct))
+        new_versions = changed.select(KEY, *VALUE_COLUMNS)
+        old_versions = changed.filter(F.col("_old_fetched_us").isNotNull()).select(
+            KEY, *[F.col(f"_old_{c}").alias(c) for c in VALUE_COLUMNS]
+        )
+        sinks.write_batch_once(new_versions, self.changes, batch_id)
+        sinks.write_batch_once(daily_deltas(new_versions, old_versions), self.deltas, batch_id)
 
     def silver(self, spark: SparkSession) -> DataFrame:
         """The silver table: newest version per line, cleaned, no period."""
-        changes = sinks.read_batches(spark, self.changes, CHANGE_SCHEMA)
-        newest = changes.groupBy(KEY).agg(
-            F.max(F.struct(*[F.col(c) for c in VERSION_COLUMNS if c != KEY])).alias("_v")
-        )
-        latest = newest.select(KEY, *[F.col("_v")[c].alias(c) for c in BRONZE_COLUMNS if c != KEY])
+        latest = newest(sinks.read_batches(spark, self.changes, CHANGE_SCHEMA))
         typed = layers.typed_sales(latest.select(*BRONZE_COLUMNS))
         return transforms.filter_required(transforms.filter_positive(typed))
 
@@ -143,15 +135,11 @@ def start_line_upsert(raw_stream: DataFrame, root: str, available_now: bool = Tr
     """Start the upsert query; returns it and its sinks."""
     out = LineVersionSinks(root)
     writer = (
-        line_changes(raw_stream)
+        latest_versions_stream(raw_stream)
         .writeStream.foreachBatch(out.write)
         .option("checkpointLocation", out.checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(), out
-
-
-# The state function runs in Python workers; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
