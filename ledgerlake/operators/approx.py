@@ -1,8 +1,14 @@
 """Approximate and sampled reports for fast dashboard tiles.
 
-Sketches keep a fixed-size state per group (HyperLogLog++ registers for
-distinct counts, a quantile summary for percentiles), so their partial
-aggregation cost does not grow with the number of lines in a group.
+Sketches keep a bounded state per group, so their partial aggregation cost
+does not grow with the number of lines in a group:
+
+* distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``),
+  which keep exact coupons while a group is small and switch to registers
+  as it grows, so a group of a few invoices is counted exactly and a large
+  one within about 1.6% (``lg_config_k`` 12).  The sketches are mergeable,
+  so daily sketches can be unioned into months without rereading lines.
+* percentiles use Spark's quantile summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
@@ -12,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import cents
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the number of registers of the distinct-count sketches.
+DISTINCT_LG_K = 12
 
 # Accuracy parameter of the percentile summaries: rank error is about
 # 1 / accuracy of the group's row count.
@@ -27,19 +33,22 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20260715
 
 
-def approx_invoices_by_store_month(gold: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K):
+    """Aggregate: estimated number of distinct non-null values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_invoices_by_store_month(gold: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Approximate distinct invoices per store, year and month."""
     day = F.to_date("sale_date")
     return gold.groupBy(
         "store", F.year(day).alias("year"), F.month(day).alias("month")
-    ).agg(F.approx_count_distinct("invoice_line_no", rsd).alias("invoices_approx"))
+    ).agg(approx_distinct("invoice_line_no", lg_k).alias("invoices_approx"))
 
 
-def approx_distinct_stores_by_county(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_stores_by_county(silver: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Approximate distinct stores per county value."""
-    return silver.groupBy("county").agg(
-        F.approx_count_distinct("store", rsd).alias("stores_approx")
-    )
+    return silver.groupBy("county").agg(approx_distinct("store", lg_k).alias("stores_approx"))
 
 
 def approx_line_amount_quantiles(gold: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
