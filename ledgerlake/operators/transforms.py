@@ -21,7 +21,7 @@ from ledgerlake.functions.casts import (
     sale_date_text,
     truncating_int,
 )
-from ledgerlake.functions.period import as_date, period_end, period_start
+from ledgerlake.functions.period import period_end, period_start
 from ledgerlake.sources.schemas import (
     BRONZE_COLUMNS,
     GOLD_SALES_COLUMNS,
@@ -109,10 +109,17 @@ def filter_period(
     """Keep rows whose sale day lies in the reporting period of ``as_of``.
 
     The sale day is the first ten characters of the date read strictly as
-    ``yyyy-MM-dd``; rows without one are out."""
+    ``yyyy-MM-dd``; rows without one are out.  Every such in-period text
+    also lies in a plain text range on the raw column, which is added as a
+    second condition: it drops nothing the exact test keeps, and Parquet
+    can check it against row-group statistics to skip data."""
     start, end = period_start(as_of), period_end(as_of)
     day = parse_day(date_column)
-    return df.filter(day.between(F.lit(start), F.lit(end)))
+    text = F.col(date_column)
+    text_range = (text >= F.lit(start.isoformat())) & (
+        text < F.lit((end + dt.timedelta(days=1)).isoformat())
+    )
+    return df.filter(text_range & day.between(F.lit(start), F.lit(end)))
 
 
 def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> bool:
@@ -162,7 +169,3 @@ def bronze_order_keys() -> list[Column]:
     rest = [c for c in BRONZE_COLUMNS if c not in ("date", "invoice_line_no")]
     return [F.col(c).asc_nulls_first() for c in ["date", "invoice_line_no"] + rest]
 
-
-def with_reference_date(as_of: dt.date | str | None, default: dt.date | str) -> dt.date:
-    """A run date, falling back to ``default`` when none is given."""
-    return as_date(as_of if as_of is not None else default)
