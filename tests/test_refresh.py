@@ -75,7 +75,7 @@ def test_monthly_run_dates():
 def test_csv_export_round_trip_keeps_nulls_and_awkward_text(spark):
     # Made-up gold rows with commas, quotes, line breaks, empty text and nulls.
     data = [
-        ("A,1", "2024-03-10", 'say "hi"', "LINE\nBREAK", "", "VODKA", 2, 10.5, 1.5, None),
+        ("A,1", "2024-03-10", 'say "hi"', "LINE\nBREAK", "", " PADDED ", 2, 10.5, 1.5, None),
         (None, None, "", None, "POLK", None, None, float("nan"), None, "Central"),
     ]
     gold = spark.createDataFrame(data, GOLD_SCHEMA)
