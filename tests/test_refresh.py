@@ -47,8 +47,12 @@ def test_failed_layer_leaves_earlier_tables_readable(spark, sf0001, store):
     raw, lookup = tables.raw_invoice_lines(spark, sf0001), tables.county_regions(spark, sf0001)
     gold_before = rows(refresh.full_refresh(store, raw, lookup, "2026-07-15"))
     bronze_before = rows(store.read(storage.BRONZE, storage.SALES_TABLE))
-    # A bronze source whose dates fail at run time, as a corrupt landing would.
-    broken = raw.withColumn("date", F.raise_error(F.lit("corrupt landing")))
+    # A bronze source whose dates fail at run time, as a corrupt landing would;
+    # a Python function keeps the failure out of reach of constant folding.
+    def corrupt(text):
+        raise RuntimeError("corrupt landing")
+
+    broken = raw.withColumn("date", F.udf(corrupt, "string")("date"))
     with pytest.raises(Exception):
         refresh.full_refresh(store, broken, lookup, "2026-06-15")
     assert_same_rows(store.read(storage.BRONZE, storage.SALES_TABLE), bronze_before)
