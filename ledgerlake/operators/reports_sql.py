@@ -131,3 +131,9 @@ SELECT DATE '2026-02-01' AS period_start, DATE '2026-06-30' AS period_end,
        COUNT(DISTINCT store) AS stores, COUNT(DISTINCT Region) AS regions,
        COUNT(*) FILTER (WHERE Region IS NULL) AS unmatched_lines
 FROM gold"""
+
+# The analyst query over stored gold: liters and revenue per region and month.
+SQL_OVER_GOLD_SQL = LAYERS_CTE_SQL + f"""
+SELECT Region, year(CAST(sale_date AS DATE)) AS year, month(CAST(sale_date AS DATE)) AS month,
+       {_LITERS} AS liters, {_REVENUE} AS revenue
+FROM gold GROUP BY 1, 2, 3"""

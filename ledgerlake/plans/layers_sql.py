@@ -63,20 +63,25 @@ SILVER_FILTER_SQL = """
   AND county IS NOT NULL AND category IS NOT NULL AND category_name IS NOT NULL
   AND itemno IS NOT NULL AND im_desc IS NOT NULL"""
 
-BRONZE_SALES_SQL = f"""
+def bronze_sales_sql(start: str, end: str) -> str:
+    """Bronze for the period ``start`` to ``end`` (ISO dates, both included)."""
+    return f"""
 SELECT invoice_line_no, date, store, city, county, category, category_name,
        itemno, im_desc, sale_bottles, sale_dollars, sale_liters
 FROM raw_invoice_lines
-WHERE {sale_day('date')} BETWEEN DATE '2026-02-01' AND DATE '2026-06-30'
+WHERE {sale_day('date')} BETWEEN DATE '{start}' AND DATE '{end}'
 """
 
+
 SILVER_REGIONS_SQL = """
 SELECT County, Region FROM county_regions WHERE County IS NOT NULL AND County <> ''
 """
 
-# Layers up to gold as common table expressions.
-LAYERS_CTE_SQL = f"""
-WITH bronze AS ({BRONZE_SALES_SQL}),
+
+def layers_cte_sql(start: str, end: str) -> str:
+    """Layers up to gold for one period as common table expressions."""
+    return f"""
+WITH bronze AS ({bronze_sales_sql(start, end)}),
 typed AS (SELECT {TYPED_SELECT_SQL} FROM bronze),
 silver AS (SELECT * FROM typed WHERE {SILVER_FILTER_SQL}),
 regions AS ({SILVER_REGIONS_SQL}),
@@ -87,6 +92,12 @@ gold AS (
 )
 """
 
+
+BRONZE_SALES_SQL = bronze_sales_sql("2026-02-01", "2026-06-30")
+
+# Layers up to gold for the run date 2026-07-15.
+LAYERS_CTE_SQL = layers_cte_sql("2026-02-01", "2026-06-30")
+
 SILVER_SALES_SQL = LAYERS_CTE_SQL + "SELECT * FROM silver"
 
 GOLD_SALES_SQL = LAYERS_CTE_SQL + "SELECT * FROM gold"
