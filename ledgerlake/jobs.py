@@ -220,13 +220,14 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze lines that silver drops, with the first rule each breaks."""
-    return quality.silver_rejects(bronze(spark, data_dir))
+    """Bronze lines that silver drops, with the first rule each breaks,
+    stored in a quarantine table beside silver and read back."""
+    return refresh.quarantine_rejects(fresh_store(spark), bronze(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined bronze lines per reason."""
-    return quality.reject_reason_counts(silver_rejects_quarantine(spark, data_dir))
+    """Bronze lines dropped by the silver rules, per reason."""
+    return quality.reject_reason_counts(quality.silver_rejects(bronze(spark, data_dir)))
 
 
 def column_profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +246,9 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest landed version of every invoice line."""
-    return quality.latest_versions(tables.raw_invoice_lines(spark, data_dir))
+    """The latest landed version of every invoice line, stored as a table
+    bucketed by line number and read back."""
+    return refresh.store_line_versions(fresh_store(spark), tables.raw_invoice_lines(spark, data_dir))
 
 
 def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,28 +438,9 @@ def api_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_api_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of complete requests, landed as raw JSON lines and listed."""
-    pages = tables.api_pages(spark, data_dir)
-    records = api_pages.chain_records(pages)
-    folder = f"{storage.warehouse_root(spark)}/landing/{storage.unique_name('api_')}"
-    landed = files.write_json_lines(
-        records.select(
-            F.to_json(F.struct("request_id", "as_of", "page_no", "record_index")).alias("_meta"),
-            "record",
-        ).select(F.concat(F.lit('{"meta":'), "_meta", F.lit(',"record":'), "record", F.lit("}")).alias("value")),
-        folder,
-    )
-    back = spark.read.text(landed).select(
-        F.get_json_object("value", "$.meta").alias("meta"),
-        F.try_parse_json("value").alias("v"),
-    )
-    return back.select(
-        F.get_json_object("meta", "$.request_id").cast("long").alias("request_id"),
-        F.get_json_object("meta", "$.as_of").cast("date").alias("as_of"),
-        F.get_json_object("meta", "$.page_no").cast("int").alias("page_no"),
-        F.get_json_object("meta", "$.record_index").cast("int").alias("record_index"),
-        F.try_variant_get("v", "$.record.invoice_line_no", "string").alias("invoice_line_no"),
-    )
+    """Records of complete requests landed as JSON lines, listed back."""
+    landed = api_refresh.land_complete_requests(fresh_store(spark), tables.api_pages(spark, data_dir))
+    return api_refresh.read_landed(landed)
 
 
 def parse_api_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import sum_to_cent
 from ledgerlake.functions.period import as_date
+from ledgerlake.operators import quality
 from ledgerlake.plans import layers
 from ledgerlake.plans.storage import (
     BRONZE,
     GOLD,
     GOLD_TABLE,
+    LINE_VERSIONS_TABLE,
     REGIONS_TABLE,
+    REJECTS_TABLE,
     SALES_TABLE,
     SILVER,
     LayerStore,
@@ -95,3 +98,18 @@ def replay_refreshes(
     if summaries is None:
         raise ValueError("no run dates given")
     return summaries
+
+
+def quarantine_rejects(store: LayerStore, bronze: DataFrame) -> DataFrame:
+    """Store the bronze lines silver drops, with their reasons, in a
+    quarantine table beside silver.  Silver itself is not touched."""
+    return store.write(SILVER, REJECTS_TABLE, quality.silver_rejects(bronze))
+
+
+def store_line_versions(store: LayerStore, raw: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Store the latest landed version of every line as a table bucketed by
+    invoice line number.  The result depends only on the landed rows, so a
+    rerun on the same input stores the same rows."""
+    latest = quality.latest_versions(raw)
+    key = ("invoice_line_no", buckets or store.default_buckets())
+    return store.write(SILVER, LINE_VERSIONS_TABLE, latest, bucket_by=key)

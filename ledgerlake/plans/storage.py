@@ -26,6 +26,8 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SALES_TABLE = "tb_sales_history"
 REGIONS_TABLE = "tb_county_regions"
 GOLD_TABLE = "tb_sales_history_processed"
+REJECTS_TABLE = "tb_sales_rejects"
+LINE_VERSIONS_TABLE = "tb_line_versions"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -86,13 +88,42 @@ class LayerStore:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
 
-    def write(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Replace a table whole: write a new version, then switch to it."""
+    def write(
+        self,
+        layer: str,
+        table: str,
+        df: DataFrame,
+        bucket_by: tuple[str, int] | None = None,
+    ) -> DataFrame:
+        """Replace a table whole: write a new version, then switch to it.
+
+        ``bucket_by`` (column, buckets) stores the table hash-bucketed and
+        sorted by that column, so later joins and merges on it read
+        co-located buckets instead of shuffling the table."""
         name = self.table_name(layer, table)
         location = f"{self.root}/{self.prefix}/{layer}/{table}/{unique_name('v')}"
-        df.write.mode("errorifexists").parquet(location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
-        if self.spark.catalog.tableExists(name):
+        exists = self.spark.catalog.tableExists(name)
+        if bucket_by is None:
+            df.write.mode("errorifexists").parquet(location)
+        else:
+            column, buckets = bucket_by
+            target = name if not exists else f"{name}__{unique_name('stage')}"
+            (
+                df.write.mode("errorifexists")
+                .bucketBy(buckets, column)
+                .sortBy(column)
+                .option("path", location)
+                .saveAsTable(target)
+            )
+            if exists:
+                # The staging entry only names the new version; dropping an
+                # external table keeps its files.
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+                self.spark.sql(f"DROP TABLE {target}")
+                self.spark.catalog.refreshTable(name)
+            return self.spark.table(name)
+        if exists:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
@@ -101,6 +132,11 @@ class LayerStore:
         # table do not change what this DataFrame reads.
         return self.spark.read.parquet(location)
 
+    def default_buckets(self) -> int:
+        """Buckets for key-bucketed tables: the session's shuffle partitions,
+        so a bucketed side lines up with a shuffled one."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def location(self, layer: str, table: str) -> str:
         """Folder of the version a table currently points at."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, table)}").collect()

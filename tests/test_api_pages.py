@@ -131,3 +131,32 @@ def test_landed_records_match_parsed(spark, sf001, job):
     landed = getattr(jobs, job)(spark, sf001)
     parsed = jobs.parse_api_records(spark, sf001).select("request_id", "page_no", "record_index", "invoice_line_no")
     assert_same_rows(landed.drop("as_of"), [tuple(r) for r in parsed.collect()])
+
+
+def test_landing_twice_lands_each_record_once(spark, sf001):
+    import tempfile
+
+    from ledgerlake.plans import api_refresh, storage
+
+    store = storage.LayerStore(spark, root=tempfile.mkdtemp(prefix="ledgerlake-land-"), prefix="land")
+    pages = jobs.tables.api_pages(spark, sf001)
+    first = api_refresh.read_landed(api_refresh.land_complete_requests(store, pages)).count()
+    again = api_refresh.read_landed(api_refresh.land_complete_requests(store, pages)).count()
+    assert first == again == jobs.parse_api_records(spark, sf001).count()
+
+
+def test_merge_twice_changes_nothing(spark, sf001):
+    import tempfile
+
+    from ledgerlake.plans import api_refresh, storage
+
+    store = storage.LayerStore(spark, root=tempfile.mkdtemp(prefix="ledgerlake-merge-"), prefix="merge")
+    pages = jobs.tables.api_pages(spark, sf001)
+    latest = jobs.quality.latest_versions(jobs.tables.raw_invoice_lines(spark, sf001))
+    as_of = jobs.run_date(spark)
+    target = api_refresh.clean_records(jobs.transforms.project_bronze(latest), as_of)
+    once = [tuple(r) for r in api_refresh.merge_api_into_silver(store, target, pages, as_of).collect()]
+    twice = api_refresh.merge_api_into_silver(store, target, pages, as_of)
+    assert_same_rows(twice, once)
+    keys = [r[0] for r in once]
+    assert len(keys) == len(set(keys))
