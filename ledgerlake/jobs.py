@@ -617,25 +617,6 @@ def project_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.project_joined(join_region(spark, data_dir))
 
 
-def scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed line's raw text next to each scalar function's result."""
-    raw = _raw(spark, data_dir)
-    return raw.select(
-        "invoice_line_no",
-        "date",
-        casts.date_prefix("date").alias("date_prefix"),
-        casts.parse_day("date").alias("parsed_day"),
-        casts.sale_date_text("date").alias("formatted_day"),
-        "sale_bottles",
-        casts.truncating_int("sale_bottles").alias("bottles_int"),
-        "sale_dollars",
-        casts.decimal_double("sale_dollars").alias("dollars_double"),
-        casts.rounded_amount("sale_dollars").alias("dollars_rounded"),
-        "store",
-        casts.as_text("store").alias("store_text"),
-    )
-
-
 def date_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten characters of every landed date."""
     return _raw(spark, data_dir).select("date", casts.date_prefix("date").alias("date_prefix"))

@@ -109,8 +109,12 @@ class LayerStore:
         else:
             column, buckets = bucket_by
             target = name if not exists else f"{name}__{unique_name('stage')}"
+            # Hash-partitioning by the same column and count first gives each
+            # write task exactly one bucket, so a bucket is one file rather
+            # than one file per task.
             (
-                df.write.mode("errorifexists")
+                df.repartition(buckets, column)
+                .write.mode("errorifexists")
                 .bucketBy(buckets, column)
                 .sortBy(column)
                 .option("path", location)

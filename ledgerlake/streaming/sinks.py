@@ -24,6 +24,20 @@ def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batch folders under ``folder`` that hold a committed write."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    ids = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and committed(spark, f"{folder.rstrip('/')}/{name}"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
     """Append one micro-batch's rows under its batch folder, at most once.
 

@@ -10,8 +10,10 @@ emits the current latest version of each line it touched.
 Each batch is then merged, at most once, into two append-only outputs:
 
 * silver changes: the lines whose latest version changed, with the new
-  version.  The newest row per line is the silver table (merge on read;
-  compaction rewrites it into one row per line).
+  version.  The newest row per line is the silver table (merge on read).
+  Every ``compact_every`` batches a snapshot of the newest version per
+  line is written, and later lookups read that snapshot plus only the
+  batches after it, so a batch's merge does not reread all history.
 * daily deltas: for each changed line, +1 line and +amount on the new
   version's day, and -1 and -amount on the day of the version published
   before (looked up among earlier batches' changes).  Their sums are the
@@ -41,6 +43,9 @@ CHANGE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in RAW_SOURCE_COLUMNS if c != KEY]
 )
 
+# Batches between snapshots of the newest version per line.
+COMPACT_EVERY = 20
+
 DELTA_SCHEMA = T.StructType([
     T.StructField("sale_date", T.StringType()),
     T.StructField("lines", T.LongType()),
@@ -86,16 +91,30 @@ def daily_deltas(new_versions: DataFrame, old_versions: DataFrame) -> DataFrame:
 class LineVersionSinks:
     """Folders of the silver changes and daily deltas of one upsert stream."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = COMPACT_EVERY):
         self.root = root.rstrip("/")
         self.changes = f"{self.root}/silver_changes"
+        self.snapshots = f"{self.root}/silver_snapshots"
         self.deltas = f"{self.root}/daily_deltas"
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.compact_every = compact_every
 
     def published_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Change rows of batches before ``batch_id`` (partition-pruned)."""
+        """Every version published by batches before ``batch_id``: the latest
+        snapshot taken before it, plus the change batches after that
+        snapshot (selected by pruning batch folders)."""
+        snaps = [b for b in sinks.committed_batches(spark, self.snapshots) if b < batch_id]
         changes = sinks.read_batches(spark, self.changes, CHANGE_SCHEMA, keep_batch_id=True)
-        return changes.filter(F.col("batch_id") < batch_id).drop("batch_id")
+        first = snaps[-1] + 1 if snaps else 0
+        recent = changes.filter((F.col("batch_id") >= first) & (F.col("batch_id") < batch_id)).drop("batch_id")
+        if not snaps:
+            return recent
+        snapshot = spark.read.schema(CHANGE_SCHEMA).parquet(sinks.batch_path(self.snapshots, snaps[-1]))
+        return recent.unionByName(snapshot)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Snapshot the newest version per line through batch ``upto``."""
+        sinks.write_batch_once(newest(self.published_before(spark, upto + 1)), self.snapshots, upto)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,10 +132,12 @@ class LineVersionSinks:
         )
         sinks.write_batch_once(new_versions, self.changes, batch_id)
         sinks.write_batch_once(daily_deltas(new_versions, old_versions), self.deltas, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
 
     def silver(self, spark: SparkSession) -> DataFrame:
         """The silver table: newest version per line, cleaned, no period."""
-        latest = newest(sinks.read_batches(spark, self.changes, CHANGE_SCHEMA))
+        latest = newest(self.published_before(spark, 1 << 62))
         typed = layers.typed_sales(latest.select(*BRONZE_COLUMNS))
         return transforms.filter_required(transforms.filter_positive(typed))
 
@@ -131,9 +152,10 @@ class LineVersionSinks:
         )
 
 
-def start_line_upsert(raw_stream: DataFrame, root: str, available_now: bool = True):
+def start_line_upsert(raw_stream: DataFrame, root: str, available_now: bool = True,
+                      compact_every: int = COMPACT_EVERY):
     """Start the upsert query; returns it and its sinks."""
-    out = LineVersionSinks(root)
+    out = LineVersionSinks(root, compact_every)
     writer = (
         latest_versions_stream(raw_stream)
         .writeStream.foreachBatch(out.write)

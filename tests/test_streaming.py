@@ -80,18 +80,23 @@ def _move_in(spark, src, dest_folder, name):
 def test_restart_between_arrivals_neither_loses_nor_doubles(spark, sf0001, scratch):
     raw = tables.raw_invoice_lines(spark, sf0001)
     staged = os.path.join(scratch, "staged")
-    parts = _split_by_time(raw, "fetched_at", 3, staged)
+    parts = _split_by_time(raw, "fetched_at", 5, staged)
     inbox = os.path.join(scratch, "inbox")
     root = os.path.join(scratch, "upsert")
     land_root = os.path.join(scratch, "landing")
     for i, part in enumerate(parts):
         _move_in(spark, part, inbox, f"arrival-{i}")
         stream = sources.landed_stream(spark, inbox + "/*", RAW_SCHEMA, max_files_per_trigger=1)
-        query, out = versions.start_line_upsert(stream, root)
+        query, out = versions.start_line_upsert(stream, root, compact_every=2)
         sinks.run_available(query)
         stream = sources.landed_stream(spark, inbox + "/*", RAW_SCHEMA, max_files_per_trigger=1)
         sinks.run_available(landing.start_bronze_landing(stream, land_root + "/bronze", land_root + "/_ck"))
-    assert_same_rows(out.silver(spark), rows(expected_silver_upsert(raw)))
+    silver = expected_silver_upsert(raw)
+    assert_same_rows(out.silver(spark), rows(silver))
+    assert sinks.committed_batches(spark, out.snapshots), "no snapshot was taken"
+    daily = silver.filter(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("lines"), sum_to_cent("sale_dollars").alias("revenue"))
+    assert_same_rows(out.daily_revenue(spark), rows(daily))
     assert_same_rows(landing.read_landed(spark, land_root + "/bronze"), rows(raw.select(*landing.LANDED_COLUMNS)))
 
 
