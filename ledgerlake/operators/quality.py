@@ -71,7 +71,11 @@ def duplicate_invoice_lines(raw: DataFrame, columns: Sequence[str] = RAW_SOURCE_
     versions (source columns compared with nulls equal) they have.
 
     Rows are first grouped by the whole version, so exact repeats collapse
-    before the second grouping by line number."""
+    before the second grouping by line number.  That second grouping is
+    pre-aggregated inside each task too, so even a line number held by a
+    third of all rows reaches its reducer as one partial row per task; a
+    single shuffle by line number would instead send all of them to one
+    task."""
     versions = (
         raw.filter(F.col("invoice_line_no").isNotNull())
         .groupBy(*columns)
@@ -127,13 +131,17 @@ def latest_versions(
     ``max`` over a struct is a partial aggregate, so a line landed many times
     is reduced inside each task before the shuffle instead of being gathered
     into one task as a window would."""
-    ordered = [order_column] + list(columns)
+    # The key is equal within a group, so it is left out of the compared
+    # struct; the other columns keep their table order.
+    ordered = [order_column] + [c for c in columns if c != key]
     best = (
         raw.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_best"))
     )
-    return best.select(*[F.col("_best")[c].alias(c) for c in list(columns) + [order_column]])
+    return best.select(
+        *[F.col(key) if c == key else F.col("_best")[c].alias(c) for c in list(columns) + [order_column]]
+    )
 
 
 def unmatched_counties(silver: DataFrame, regions: DataFrame) -> DataFrame:
