@@ -74,8 +74,9 @@ def _text(v):
     return None if v is None else str(v)
 
 
-def api_records(folder):
-    """(request_id, as_of, page_no, record_index, fields) of complete requests."""
+def api_records(folder, raw_values=False):
+    """(request_id, as_of, page_no, record_index, fields) of complete requests;
+    with ``raw_values`` the fields are the decoded JSON values of every key."""
     pdf = pd.read_parquet(os.path.join(folder, "api_pages.parquet"))
     chains = brute_force_chains(pdf)
     out = []
@@ -90,6 +91,9 @@ def api_records(folder):
         as_of = pd.Timestamp(g["as_of"].iloc[0]).date()
         for _, _, page_no, url, _ in hops:
             body = ok[ok["url"] == url].iloc[-1]["body"]
+            if raw_values:
+                out.extend((int(rid), as_of, page_no, i, rec) for i, rec in enumerate(json.loads(body)))
+                continue
             for i, rec in enumerate(json.loads(body, parse_float=str, parse_int=str)):
                 out.append((int(rid), as_of, page_no, i, {c: _text(rec.get(c)) for c in BRONZE_COLUMNS}))
     return out
@@ -134,3 +138,16 @@ def test_merge_api_into_silver_matches_python(spark, sf001):
     merged = dict(target)
     merged.update({k: v for k, (_, v) in source.items()})
     assert_same_rows(jobs.merge_api_into_silver(spark, sf001), list(merged.values()))
+
+
+def test_schema_drift_matches_python(spark, sf001):
+    records = [r[4] for r in api_records(sf001, raw_values=True)]
+    counts = {}
+    for rec in records:
+        for key, value in rec.items():
+            n = counts.setdefault(key, [0, 0, 0])
+            n[0] += 1
+            n[1] += value is None
+            n[2] += value is not None and not isinstance(value, str)
+    want = [(k, a, b, c, len(records)) for k, (a, b, c) in counts.items()]
+    assert_same_rows(jobs.schema_drift_fields(spark, sf001), want)

@@ -112,3 +112,18 @@ def test_page_ingest_holds_unfinished_requests_across_batches(spark, sf0001, scr
         query, out = pages.start_page_ingest(stream, root)
         sinks.run_available(query)
     assert_same_rows(out.emitted_records(spark), rows(jobs.parse_api_records(spark, sf0001)))
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("streaming_bronze_landing", "STREAMING_BRONZE_LANDING_SQL"),
+    ("streaming_silver_upsert", "STREAMING_SILVER_UPSERT_SQL"),
+    ("streaming_daily_revenue", "STREAMING_DAILY_REVENUE_SQL"),
+    ("on_time_daily_revenue", "ON_TIME_DAILY_REVENUE_SQL"),
+])
+def test_stream_results_match_reference_sql(spark, sf001, duck001, name, sql):
+    from ledgerlake.streaming import streams_sql
+
+    cur = duck001.execute(getattr(streams_sql, sql))
+    df = getattr(jobs, name)(spark, sf001)
+    assert df.columns == [d[0] for d in cur.description]
+    assert_same_rows(df, cur.fetchall())
