@@ -42,6 +42,15 @@ def test_page_chains_match_brute_force(spark, sf001):
     assert_same_rows(jobs.page_chain_resolution(spark, sf001), brute_force_chains(pdf))
 
 
+def test_distributed_walk_matches_brute_force(spark, sf001):
+    pdf = pd.read_parquet(os.path.join(sf001, "api_pages.parquet"))
+    pages = jobs.tables.api_pages(spark, sf001)
+    chains = api_pages.page_chains(pages, max_task_pages=0)
+    assert_same_rows(chains.select("request_id", "hop", "page_no", "url", "fetched"), brute_force_chains(pdf))
+    in_task = api_pages.page_chains(pages)
+    assert_same_rows(chains, [tuple(r) for r in in_task.collect()])
+
+
 def test_parsed_records_match_python_json(spark, sf001):
     pdf = pd.read_parquet(os.path.join(sf001, "api_pages.parquet"))
     outcomes = {r["request_id"]: r for r in jobs.api_request_outcomes(spark, sf001).collect()}
@@ -68,7 +77,8 @@ REC_A = '{"invoice_line_no": "A1", "date": "2024-03-10", "sale_bottles": 12, "sa
 REC_B = '{\n    "invoice_line_no": "B1",\n    "sale_dollars": "1e2",\n    "county": null\n  }'
 
 
-def test_chain_cases_on_hand_built_pages(spark):
+@pytest.mark.parametrize("max_task_pages", [api_pages.WALK_IN_ONE_TASK_PAGES, 0])
+def test_chain_cases_on_hand_built_pages(spark, max_task_pages):
     rows = [
         # request 1: page 2 fails once, then succeeds; complete.
         _page(1, 1, 1, "u1", "u2", 200, 0, f"[{REC_A}]"),
@@ -86,7 +96,7 @@ def test_chain_cases_on_hand_built_pages(spark):
         _page(9, 5, 2, "z2", None, 200, 0, "[]"),
     ]
     pages = spark.createDataFrame(rows, API_PAGES_SCHEMA)
-    outcomes = {r["request_id"]: r for r in api_pages.request_outcomes(pages).collect()}
+    outcomes = {r["request_id"]: r for r in api_pages.request_outcomes(pages, max_task_pages).collect()}
     assert outcomes[1]["complete"] and outcomes[1]["stop_page"] is None
     assert outcomes[1]["retried_pages"] == 1 and outcomes[1]["failed_fetches"] == 1
     assert outcomes[1]["pages_reached"] == 2
