@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +33,25 @@ LINE_VERSIONS_TABLE = "tb_line_versions"
 
 def warehouse_root(spark: SparkSession) -> str:
     """Folder for stored tables: the ``ledgerlake.warehouse`` setting, else a
-    folder inside the session's checkpoint directory, else inside Spark's
-    warehouse directory.  Both fallbacks are folders the cluster shares."""
+    folder inside the session's checkpoint directory (``spark.checkpoint.dir``,
+    which a cluster points at shared storage), else inside Spark's warehouse
+    directory.
+
+    The last fallback suits a single machine; on a cluster Spark's default
+    warehouse directory is local to the driver, so a warning says to set one
+    of the first two."""
     configured = spark.conf.get(WAREHOUSE_SETTING, None)
     if configured:
         return configured.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/ledgerlake"
+    if not spark.sparkContext.master.startswith("local"):
+        warnings.warn(
+            f"neither {WAREHOUSE_SETTING} nor spark.checkpoint.dir is set; "
+            "storing tables under spark.sql.warehouse.dir, which may not be shared",
+            stacklevel=2,
+        )
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlake"
 
 
