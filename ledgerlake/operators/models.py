@@ -11,7 +11,7 @@
   unit price, measured in robust deviations (median absolute deviation).
 
 Training and scoring run as distributed Spark jobs; no table passes through
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations
