@@ -201,6 +201,16 @@ def weekday_revenue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_revenue_profile(gold(spark, data_dir))
 
 
+def category_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue change per category."""
+    return reports.category_mom_growth(gold(spark, data_dir))
+
+
+def store_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and revenue per store and ISO week."""
+    return reports.store_weekly_revenue(gold(spark, data_dir))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     return reports.dashboard_kpis(gold(spark, data_dir), run_date(spark))

@@ -220,6 +220,48 @@ def region_mom_growth(gold: DataFrame) -> DataFrame:
     return joined.select("Region", "year", "month", "revenue", "prev_revenue", growth.alias("growth"))
 
 
+def category_mom_growth(gold: DataFrame) -> DataFrame:
+    """Month-over-month revenue change per category name, like
+    :func:`region_mom_growth` but per category."""
+    monthly = revenue_monthly_by(gold, "category_name").select(
+        "category_name", "year", "month", "revenue",
+        (F.col("year") * 12 + F.col("month") - 1).alias("_idx"),
+    )
+    prev = monthly.select(
+        F.col("category_name").alias("_p_cat"),
+        (F.col("_idx") + 1).alias("_p_idx"),
+        F.col("revenue").alias("prev_revenue"),
+    )
+    joined = monthly.join(
+        prev,
+        F.col("category_name").eqNullSafe(F.col("_p_cat")) & (F.col("_idx") == F.col("_p_idx")),
+        "left",
+    )
+    growth = F.when(
+        F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
+        (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"),
+    )
+    return joined.select("category_name", "year", "month", "revenue", "prev_revenue", growth.alias("growth"))
+
+
+def revenue_monthly_by(gold: DataFrame, key: str) -> DataFrame:
+    """Revenue per ``key``, year and month."""
+    return _year_month(gold).groupBy(key, "year", "month").agg(_revenue().alias("revenue"))
+
+
+def store_weekly_revenue(gold: DataFrame) -> DataFrame:
+    """Invoices and revenue per store and ISO week (the year the week
+    belongs to, and its number)."""
+    day = _day()
+    monday = F.date_sub(day, F.weekday(day))
+    thursday = F.date_add(monday, 3)
+    return (
+        gold.withColumns({"week_year": F.year(thursday), "week": F.weekofyear(day)})
+        .groupBy("store", "week_year", "week")
+        .agg(_invoices().alias("invoices"), _revenue().alias("revenue"))
+    )
+
+
 def _daily_cents(gold: DataFrame) -> DataFrame:
     return gold.groupBy("sale_date").agg(F.sum(cents("sale_dollars")).alias("_cents"))
 

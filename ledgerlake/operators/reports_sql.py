@@ -137,3 +137,21 @@ SQL_OVER_GOLD_SQL = LAYERS_CTE_SQL + f"""
 SELECT Region, year(CAST(sale_date AS DATE)) AS year, month(CAST(sale_date AS DATE)) AS month,
        {_LITERS} AS liters, {_REVENUE} AS revenue
 FROM gold GROUP BY 1, 2, 3"""
+
+CATEGORY_MOM_GROWTH_SQL = LAYERS_CTE_SQL + f"""
+, m AS (
+  SELECT category_name, CAST(year(CAST(sale_date AS DATE)) AS INTEGER) AS year,
+         CAST(month(CAST(sale_date AS DATE)) AS INTEGER) AS month, {_REVENUE} AS revenue
+  FROM gold GROUP BY 1, 2, 3)
+SELECT a.category_name, a.year, a.month, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue IS NOT NULL AND b.revenue <> 0
+            THEN (a.revenue - b.revenue) / b.revenue END AS growth
+FROM m a LEFT JOIN m b
+  ON a.category_name IS NOT DISTINCT FROM b.category_name
+ AND a.year * 12 + a.month = b.year * 12 + b.month + 1"""
+
+STORE_WEEKLY_REVENUE_SQL = LAYERS_CTE_SQL + f"""
+SELECT store, CAST(isoyear(CAST(sale_date AS DATE)) AS INTEGER) AS week_year,
+       CAST(week(CAST(sale_date AS DATE)) AS INTEGER) AS week,
+       COUNT(DISTINCT invoice_line_no) AS invoices, {_REVENUE} AS revenue
+FROM gold GROUP BY 1, 2, 3"""

@@ -33,6 +33,8 @@ CASES = [
     ("price_per_liter_by_category", reports_sql.PRICE_PER_LITER_BY_CATEGORY_SQL),
     ("weekday_revenue_profile", reports_sql.WEEKDAY_REVENUE_PROFILE_SQL),
     ("dashboard_kpis", reports_sql.DASHBOARD_KPIS_SQL),
+    ("category_mom_growth", reports_sql.CATEGORY_MOM_GROWTH_SQL),
+    ("store_weekly_revenue", reports_sql.STORE_WEEKLY_REVENUE_SQL),
 ]
 
 
