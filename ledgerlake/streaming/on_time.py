@@ -5,9 +5,9 @@ casts and filters, has a sale day, and was landed at most 30 days (720
 hours) after 00:00 UTC of that day; a row that passes the filters but
 arrives later is counted as late instead.  Each micro-batch adds its
 per-day partial counts to a partials table, at most once per batch, so the
-totals do not depend on how arrivals are batched or on restarts.  A day's
-on-time figures are final once 30 days have passed after it; compacting
-older partials into one row per day keeps the table small.
+totals do not depend on how arrivals are batched or on restarts.  Every
+``compact_every`` batches the partials so far are summed into one snapshot
+row per day, and reads take the snapshot plus the batches after it.
 """
 
 from __future__ import annotations
@@ -46,32 +46,45 @@ def daily_partials(rows: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     )
 
 
+# Batches between snapshots of the daily partial counts.
+COMPACT_EVERY = 20
+
+
 class OnTimeSinks:
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = COMPACT_EVERY):
         self.root = root.rstrip("/")
         self.partials = f"{self.root}/daily_partials"
+        self.snapshots = f"{self.root}/daily_snapshots"
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.compact_every = compact_every
+
+    def partials_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return sinks.since_snapshot(spark, self.partials, self.snapshots, PARTIAL_SCHEMA, batch_id)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_once(daily_partials(batch), self.partials, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            totals = sinks.summed(
+                self.partials_before(spark, batch_id + 1), ["sale_date"], ["lines", "cents", "late_lines"]
+            )
+            sinks.write_batch_once(totals, self.snapshots, batch_id)
 
     def daily_revenue(self, spark: SparkSession) -> DataFrame:
         """Current on-time lines, revenue and late lines per sale day, for
         days with at least one on-time line."""
-        partials = sinks.read_batches(spark, self.partials, PARTIAL_SCHEMA)
-        totals = partials.groupBy("sale_date").agg(
-            F.sum("lines").alias("lines"),
-            F.sum("cents").alias("_cents"),
-            F.sum("late_lines").alias("late_lines"),
+        totals = sinks.summed(
+            self.partials_before(spark, 1 << 62), ["sale_date"], ["lines", "cents", "late_lines"]
         )
         return totals.filter(F.col("lines") > 0).select(
-            "sale_date", "lines", (F.col("_cents") / 100.0).alias("revenue"), "late_lines"
+            "sale_date", "lines", (F.col("cents") / 100.0).alias("revenue"), "late_lines"
         )
 
 
-def start_on_time_revenue(raw_stream: DataFrame, root: str, available_now: bool = True):
+def start_on_time_revenue(raw_stream: DataFrame, root: str, available_now: bool = True,
+                          compact_every: int = COMPACT_EVERY):
     """Start the on-time revenue query; returns it and its sinks."""
-    out = OnTimeSinks(root)
+    out = OnTimeSinks(root, compact_every)
     writer = raw_stream.writeStream.foreachBatch(out.write).option("checkpointLocation", out.checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -67,6 +67,28 @@ def read_batches(spark: SparkSession, folder: str, schema, keep_batch_id: bool =
     return df if keep_batch_id else df.drop("batch_id")
 
 
+def since_snapshot(
+    spark: SparkSession, folder: str, snapshots: str, schema, before_batch: int
+) -> DataFrame:
+    """Rows of batches before ``before_batch``: the latest snapshot taken
+    before it plus the batches after that snapshot (folders pruned by id)."""
+    snaps = [b for b in committed_batches(spark, snapshots) if b < before_batch]
+    first = snaps[-1] + 1 if snaps else 0
+    batches = read_batches(spark, folder, schema, keep_batch_id=True)
+    recent = batches.filter(
+        (F.col("batch_id") >= first) & (F.col("batch_id") < before_batch)
+    ).drop("batch_id")
+    if not snaps:
+        return recent
+    snapshot = spark.read.schema(schema).parquet(batch_path(snapshots, snaps[-1]))
+    return recent.unionByName(snapshot)
+
+
+def summed(df: DataFrame, keys: list[str], totals: list[str]) -> DataFrame:
+    """Per key, the sums of the total columns."""
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in totals])
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``trigger(availableNow=True)`` and raise
     its error, if any."""

@@ -12,8 +12,9 @@ Each batch is then merged, at most once, into two append-only outputs:
 * silver changes: the lines whose latest version changed, with the new
   version.  The newest row per line is the silver table (merge on read).
   Every ``compact_every`` batches a snapshot of the newest version per
-  line is written, and later lookups read that snapshot plus only the
-  batches after it, so a batch's merge does not reread all history.
+  line (and of the daily sums) is written, and later reads take that
+  snapshot plus only the batches after it, so neither a batch's merge nor
+  a read of the totals lists or rereads all history.
 * daily deltas: for each changed line, +1 line and +amount on the new
   version's day, and -1 and -amount on the day of the version published
   before (looked up among earlier batches' changes).  Their sums are the
@@ -96,6 +97,7 @@ class LineVersionSinks:
         self.changes = f"{self.root}/silver_changes"
         self.snapshots = f"{self.root}/silver_snapshots"
         self.deltas = f"{self.root}/daily_deltas"
+        self.delta_snapshots = f"{self.root}/daily_snapshots"
         self.checkpoint = f"{self.root}/_checkpoint"
         self.compact_every = compact_every
 
@@ -103,18 +105,18 @@ class LineVersionSinks:
         """Every version published by batches before ``batch_id``: the latest
         snapshot taken before it, plus the change batches after that
         snapshot (selected by pruning batch folders)."""
-        snaps = [b for b in sinks.committed_batches(spark, self.snapshots) if b < batch_id]
-        changes = sinks.read_batches(spark, self.changes, CHANGE_SCHEMA, keep_batch_id=True)
-        first = snaps[-1] + 1 if snaps else 0
-        recent = changes.filter((F.col("batch_id") >= first) & (F.col("batch_id") < batch_id)).drop("batch_id")
-        if not snaps:
-            return recent
-        snapshot = spark.read.schema(CHANGE_SCHEMA).parquet(sinks.batch_path(self.snapshots, snaps[-1]))
-        return recent.unionByName(snapshot)
+        return sinks.since_snapshot(spark, self.changes, self.snapshots, CHANGE_SCHEMA, batch_id)
+
+    def deltas_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Daily deltas of batches before ``batch_id``, snapshot included."""
+        return sinks.since_snapshot(spark, self.deltas, self.delta_snapshots, DELTA_SCHEMA, batch_id)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Snapshot the newest version per line through batch ``upto``."""
+        """Snapshot the newest version per line, and the daily sums, through
+        batch ``upto``."""
         sinks.write_batch_once(newest(self.published_before(spark, upto + 1)), self.snapshots, upto)
+        daily = sinks.summed(self.deltas_before(spark, upto + 1), ["sale_date"], ["lines", "cents"])
+        sinks.write_batch_once(daily, self.delta_snapshots, upto)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -143,12 +145,9 @@ class LineVersionSinks:
 
     def daily_revenue(self, spark: SparkSession) -> DataFrame:
         """Current lines and revenue per sale day."""
-        deltas = sinks.read_batches(spark, self.deltas, DELTA_SCHEMA)
-        totals = deltas.groupBy("sale_date").agg(
-            F.sum("lines").alias("lines"), F.sum("cents").alias("_cents")
-        )
+        totals = sinks.summed(self.deltas_before(spark, 1 << 62), ["sale_date"], ["lines", "cents"])
         return totals.filter(F.col("lines") > 0).select(
-            "sale_date", "lines", (F.col("_cents") / 100.0).alias("revenue")
+            "sale_date", "lines", (F.col("cents") / 100.0).alias("revenue")
         )
 
 

@@ -100,6 +100,22 @@ def test_restart_between_arrivals_neither_loses_nor_doubles(spark, sf0001, scrat
     assert_same_rows(landing.read_landed(spark, land_root + "/bronze"), rows(raw.select(*landing.LANDED_COLUMNS)))
 
 
+def test_on_time_totals_survive_snapshots_and_restarts(spark, sf0001, scratch):
+    raw = tables.raw_invoice_lines(spark, sf0001)
+    parts = _split_by_time(raw, "fetched_at", 5, os.path.join(scratch, "staged"))
+    inbox = os.path.join(scratch, "inbox")
+    root = os.path.join(scratch, "on_time")
+    for i, part in enumerate(parts):
+        _move_in(spark, part, inbox, f"arrival-{i}")
+        stream = sources.landed_stream(spark, inbox + "/*", RAW_SCHEMA, max_files_per_trigger=1)
+        query, out = on_time.start_on_time_revenue(stream, root, compact_every=2)
+        sinks.run_available(query)
+    assert sinks.committed_batches(spark, out.snapshots), "no snapshot was taken"
+    partials = on_time.daily_partials(raw).filter("lines > 0")
+    want = partials.select("sale_date", "lines", (F.col("cents") / 100.0).alias("revenue"), "late_lines")
+    assert_same_rows(out.daily_revenue(spark), rows(want))
+
+
 def test_page_ingest_holds_unfinished_requests_across_batches(spark, sf0001, scratch):
     api = tables.api_pages(spark, sf0001)
     staged = os.path.join(scratch, "staged")
