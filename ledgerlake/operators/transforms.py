@@ -113,7 +113,12 @@ def filter_period(
     also lies in a plain text range on the raw column, which is added as a
     second condition: it drops nothing the exact test keeps, and Parquet
     can check it against row-group statistics to skip data."""
-    start, end = period_start(as_of), period_end(as_of)
+    return filter_days(df, period_start(as_of), period_end(as_of), date_column)
+
+
+def filter_days(df: DataFrame, start: dt.date, end: dt.date, date_column: str = "date") -> DataFrame:
+    """Keep rows whose sale day lies from ``start`` through ``end``, with
+    the same pushable text range as :func:`filter_period`."""
     day = parse_day(date_column)
     text = F.col(date_column)
     text_range = (text >= F.lit(start.isoformat())) & (

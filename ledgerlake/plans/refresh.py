@@ -16,9 +16,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.casts import sum_to_cent
-from ledgerlake.functions.period import as_date
-from ledgerlake.operators import quality
+from ledgerlake.functions.casts import parse_day, sum_to_cent
+from ledgerlake.functions.period import as_date, period_end, period_start
+from ledgerlake.operators import quality, transforms
 from ledgerlake.plans import layers
 from ledgerlake.plans.storage import (
     BRONZE,
@@ -30,6 +30,7 @@ from ledgerlake.plans.storage import (
     SALES_TABLE,
     SILVER,
     LayerStore,
+    scratch_path,
 )
 
 
@@ -79,6 +80,27 @@ def monthly_run_dates(first: dt.date | str, last: dt.date | str) -> list[dt.date
         index += 1
 
 
+SALE_MONTH = "_sale_month"
+
+
+def stage_by_sale_month(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The bronze fields of landed lines with a sale day from ``start``
+    through ``end``, written once to scratch storage partitioned by sale
+    month and read back, so later filters on the month read only its
+    folders."""
+    window = transforms.filter_days(transforms.project_bronze(raw), start, end)
+    staged = window.withColumn(SALE_MONTH, F.date_format(parse_day("date"), "yyyy-MM"))
+    path = scratch_path(raw.sparkSession, "lines_by_month")
+    staged.write.partitionBy(SALE_MONTH).parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def months_of(staged: DataFrame, as_of: dt.date) -> DataFrame:
+    """The staged lines of the months in ``as_of``'s period (partition-pruned)."""
+    first, last = period_start(as_of).strftime("%Y-%m"), period_end(as_of).strftime("%Y-%m")
+    return staged.filter(F.col(SALE_MONTH).between(first, last)).drop(SALE_MONTH)
+
+
 def replay_refreshes(
     store: LayerStore,
     raw: DataFrame,
@@ -88,15 +110,19 @@ def replay_refreshes(
     """Run the refresh for each run date in order on the same tables and
     report, per run, the months its stored gold table holds.
 
-    Each run's summary reads the gold version that run stored, so later runs
-    do not change it."""
+    The landed lines of all the runs' periods are staged once, partitioned
+    by sale month, so each run reads its five months instead of scanning the
+    whole landed table again.  Each run's summary reads the gold version
+    that run stored, so later runs do not change it."""
+    dates = sorted(as_date(d) for d in run_dates)
+    if not dates:
+        raise ValueError("no run dates given")
+    staged = stage_by_sale_month(raw, period_start(dates[0]), period_end(dates[-1]))
     summaries = None
-    for as_of in sorted(as_date(d) for d in run_dates):
-        gold = full_refresh(store, raw, regions_source, as_of)
+    for as_of in dates:
+        gold = full_refresh(store, months_of(staged, as_of), regions_source, as_of)
         summary = gold_month_summary(gold, as_of)
         summaries = summary if summaries is None else summaries.unionByName(summary)
-    if summaries is None:
-        raise ValueError("no run dates given")
     return summaries
 
 
