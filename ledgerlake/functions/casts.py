@@ -38,9 +38,13 @@ def date_prefix(c: Column | str) -> Column:
 
 def parse_day(c: Column | str) -> Column:
     """Sale day of a date text: its first ten characters read strictly as
-    ``yyyy-MM-dd``.  Short, malformed or impossible dates give null."""
+    ``yyyy-MM-dd``.  Short, malformed or impossible dates give null.
+
+    Once the shape is checked, a plain cast validates the calendar day
+    (``2025-02-30`` gives null) without a date-time formatter, which is the
+    cheaper path per row."""
     prefix = date_prefix(c)
-    return F.when(prefix.rlike(ISO_DAY_TEXT), F.try_to_date(prefix, "yyyy-MM-dd"))
+    return F.when(prefix.rlike(ISO_DAY_TEXT), prefix.try_cast("date"))
 
 
 def format_day(c: Column | str) -> Column:
