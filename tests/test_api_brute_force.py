@@ -151,3 +151,25 @@ def test_schema_drift_matches_python(spark, sf001):
             n[2] += value is not None and not isinstance(value, str)
     want = [(k, a, b, c, len(records)) for k, (a, b, c) in counts.items()]
     assert_same_rows(jobs.schema_drift_fields(spark, sf001), want)
+
+
+def test_request_outcomes_match_python(spark, sf001):
+    pdf = pd.read_parquet(os.path.join(sf001, "api_pages.parquet"))
+    chains = brute_force_chains(pdf)
+    want = []
+    for rid, g in pdf.groupby("request_id"):
+        hops = [c for c in chains if c[0] == rid]
+        ok = g[g["status"] == 200].sort_values(["fetched_at", "fetch_id"])
+        complete = False
+        stop = 1
+        if hops:
+            last = hops[-1]
+            stop = last[2]
+            if last[4]:
+                complete = not isinstance(ok[ok["url"] == last[3]].iloc[-1]["next_url"], str)
+        attempts = g.groupby("url").size()
+        want.append((
+            int(rid), pd.Timestamp(g["as_of"].min()).date(), sum(1 for h in hops if h[4]), complete,
+            None if complete else int(stop), int((attempts > 1).sum()), int((g["status"] != 200).sum()),
+        ))
+    assert_same_rows(jobs.api_request_outcomes(spark, sf001), want)
