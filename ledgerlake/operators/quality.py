@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import cents, parse_day, sum_to_cent
+from ledgerlake.operators.reports import ranked_top
 from ledgerlake.operators.transforms import lookup_fits_broadcast
 from ledgerlake.plans.layers import reject_reason, typed_sales
 from ledgerlake.sources.schemas import BRONZE_COLUMNS, RAW_SOURCE_COLUMNS
@@ -230,12 +231,10 @@ def new_stores_by_month(spans: DataFrame) -> DataFrame:
 
 def top_items_by_revenue(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items with the highest revenue, with bottles and lines."""
-    from ledgerlake.operators.reports import _ranked_top
-
     per_item = silver.groupBy("itemno").agg(
         sum_to_cent("sale_dollars").alias("revenue"),
         F.sum(F.col("sale_bottles").cast("long")).alias("bottles"),
         F.count(F.lit(1)).alias("lines"),
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("itemno").asc_nulls_first()]
-    return _ranked_top(per_item, order, k, ["itemno", "revenue", "bottles", "lines"])
+    return ranked_top(per_item, order, k, ["itemno", "revenue", "bottles", "lines"])

@@ -114,7 +114,7 @@ def region_month_summary(gold: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_top(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
+def ranked_top(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 
     The limit runs before the window, so the global ordering that assigns
@@ -128,13 +128,13 @@ def top_categories(gold: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` categories with the highest revenue; ties by name, a null
     revenue last."""
     order = [F.col("revenue").desc_nulls_last(), F.col("category_name").asc_nulls_first()]
-    return _ranked_top(revenue_by_category(gold), order, k, ["category_name", "revenue"])
+    return ranked_top(revenue_by_category(gold), order, k, ["category_name", "revenue"])
 
 
 def top_stores(gold: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` stores with the most invoices, with revenue per invoice."""
     order = [F.col("invoices").desc(), F.col("store").asc_nulls_first()]
-    return _ranked_top(
+    return ranked_top(
         revenue_per_invoice(gold), order, k,
         ["store", "invoices", "revenue", "revenue_per_invoice"],
     )

@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import transforms as T
-from ledgerlake.sources.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from ledgerlake.sources.schemas import (
+    BRONZE_COLUMNS,
+    MEASURE_COLUMNS,
+    REQUIRED_COLUMNS,
+    SILVER_COLUMNS,
+)
 
 
 def bronze_sales(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -71,8 +76,6 @@ def reject_reason(typed: DataFrame) -> DataFrame:
 
     Checks run in the order: required identifiers and labels, then bottles,
     dollars and liters (null or not above zero)."""
-    from ledgerlake.sources.schemas import MEASURE_COLUMNS, REQUIRED_COLUMNS
-
     reason = None
     for c in REQUIRED_COLUMNS:
         cond = F.col(c).isNull()
