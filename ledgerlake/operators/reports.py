@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import cents, sum_to_cent
 from ledgerlake.functions.period import period_end, period_start
+from ledgerlake.operators.ordering import with_positions
 
 DEFAULT_TOP_K = 10
 
@@ -149,24 +150,62 @@ def store_monthly_revenue(gold: DataFrame) -> DataFrame:
     )
 
 
-def store_rank_in_region(gold: DataFrame) -> DataFrame:
+# Most stores one region may have for its ranking to run as a window in one
+# task; beyond it ranks come from a distributed sort.
+RANK_IN_ONE_TASK_STORES = 1_000_000
+
+
+def store_rank_in_region(gold: DataFrame, max_task_stores: int = RANK_IN_ONE_TASK_STORES) -> DataFrame:
     """Every store ranked by revenue within its region.
 
-    Ties share a rank; a null revenue ranks after all others.  The window
-    runs over one row per (region, store) after aggregation, so each task
-    holds the stores of one region, never its lines."""
-    per_store = gold.groupBy("Region", "store").agg(_revenue().alias("revenue"))
+    Ties share a rank; a null revenue ranks after all others.  The largest
+    region's store count is checked first: within ``max_task_stores`` a
+    window ranks each region's stores (one row per store, never lines) in
+    one task; beyond it :func:`ranks_by_sort` ranks them without gathering
+    a region."""
+    per_store = gold.groupBy("Region", "store").agg(F.sum(cents("sale_dollars")).alias("_cents"))
+    largest = per_store.groupBy("Region").count().agg(F.max("count")).first()[0] or 0
+    if largest > max_task_stores:
+        return ranks_by_sort(per_store)
     by_region = Window.partitionBy("Region")
-    ranked = Window.partitionBy("Region").orderBy(F.col("revenue").desc_nulls_last())
+    ranked = Window.partitionBy("Region").orderBy(F.col("_cents").desc_nulls_last())
     return per_store.select(
         "Region",
         "store",
-        "revenue",
+        (F.col("_cents") / 100.0).alias("revenue"),
         F.rank().over(ranked).cast("int").alias("rank"),
         F.count(F.lit(1)).over(by_region).alias("region_stores"),
     )
 
 
+def ranks_by_sort(per_store: DataFrame) -> DataFrame:
+    """Ranks from one global sort by region, then revenue descending.
+
+    Positions come from :func:`ordering.with_positions` (range partitioning
+    plus per-partition counts).  A store's rank is the first position of its
+    (region, revenue) tie group minus the region's first position, plus one;
+    both firsts are grouped minimums, so a hot region is spread over many
+    tasks."""
+    order = [F.col("Region").asc_nulls_first(), F.col("_cents").desc_nulls_last()]
+    placed = with_positions(per_store, order, "_pos")
+    regions = placed.groupBy("Region").agg(
+        F.min("_pos").alias("_region_first"), F.count(F.lit(1)).alias("region_stores")
+    ).withColumnRenamed("Region", "_r")
+    ties = placed.groupBy("Region", "_cents").agg(F.min("_pos").alias("_tie_first")).select(
+        F.col("Region").alias("_tr"), F.col("_cents").alias("_tc"), "_tie_first"
+    )
+    joined = placed.join(F.broadcast(regions), placed["Region"].eqNullSafe(F.col("_r"))).join(
+        ties, F.col("Region").eqNullSafe(F.col("_tr")) & F.col("_cents").eqNullSafe(F.col("_tc"))
+    )
+    return joined.select(
+        "Region",
+        "store",
+        (F.col("_cents") / 100.0).alias("revenue"),
+        (F.col("_tie_first") - F.col("_region_first") + 1).cast("int").alias("rank"),
+        "region_stores",
+    )
+
+
 def store_category_mix(gold: DataFrame) -> DataFrame:
     """Each store's revenue per category and the category's share of it.
 

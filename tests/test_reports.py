@@ -62,3 +62,23 @@ def test_top_lists_are_ordered(spark, sf001):
     stores = jobs.top_stores(spark, sf001).orderBy("rank").collect()
     invoices = [r["invoices"] for r in stores]
     assert invoices == sorted(invoices, reverse=True)
+
+
+def test_distributed_store_ranks_equal_window_ranks(spark, sf001):
+    from conftest import assert_same_rows
+    from ledgerlake.operators import reports
+
+    gold = jobs.gold(spark, sf001)
+    window = [tuple(r) for r in reports.store_rank_in_region(gold).collect()]
+    assert_same_rows(reports.store_rank_in_region(gold, max_task_stores=0), window)
+
+
+def test_store_rank_ties_and_nulls(spark):
+    from ledgerlake.operators import reports
+
+    # Made-up gold rows: two stores tie, one store's only amount is NaN.
+    rows = [("A", "s1", 10.0), ("A", "s2", 10.0), ("A", "s3", 5.0), ("A", "s4", float("nan")), (None, "s5", 1.0)]
+    gold = spark.createDataFrame(rows, "Region string, store string, sale_dollars double")
+    for limit in (reports.RANK_IN_ONE_TASK_STORES, 0):
+        got = {r["store"]: (r["rank"], r["region_stores"]) for r in reports.store_rank_in_region(gold, limit).collect()}
+        assert got == {"s1": (1, 4), "s2": (1, 4), "s3": (3, 4), "s4": (4, 4), "s5": (1, 1)}
