@@ -80,6 +80,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Values of a partition column in a partitioned folder, from the folder
+    names alone (no data file is read)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{column}="
+    return sorted(
+        status.getPath().getName()[len(prefix):]
+        for status in fs.listStatus(path)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix)
+    )
+
+
 class LayerStore:
     """Layer tables registered in the catalog under ``<prefix>_<layer>``."""
 
