@@ -1,7 +1,8 @@
 """Continuous ingest of API pages, emitting each request's records once.
 
 Pages arrive in any order.  Each micro-batch lands its page fetches,
-partitioned by request, then looks only at the requests the batch touched:
+partitioned by request, then reads back only the folders of the requests
+the batch touched (those not emitted yet):
 their landed pages are resolved (:mod:`ledgerlake.sources.api_pages`), and a
 request whose page chain is now complete and which has not been emitted
 before has its records appended to the output and its id to the emitted
@@ -14,6 +15,7 @@ records once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources import api_pages
@@ -50,8 +52,10 @@ class PageIngestSinks:
         sinks.write_batch_once(batch, self.pages, batch_id, partition_by="request_id")
         touched = batch.select("request_id").distinct()
         done = sinks.read_batches(spark, self.emitted, EMITTED_SCHEMA)
-        pending = touched.join(done, "request_id", "left_anti")
-        pages = self.landed_pages(spark).join(pending, "request_id", "left_semi")
+        # At most the requests this batch touched: a short list of ids, so
+        # the landed pages are filtered by partition folder, not scanned.
+        pending = [r[0] for r in touched.join(done, "request_id", "left_anti").collect()]
+        pages = self.landed_pages(spark).filter(F.col("request_id").isin(pending))
         records = api_pages.parsed_records(pages).persist()
         sinks.write_batch_once(records, self.records, batch_id)
         complete = api_pages.request_outcomes(pages).filter("complete").select("request_id")
