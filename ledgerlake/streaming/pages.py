@@ -1,11 +1,10 @@
 """Continuous ingest of API pages, emitting each request's records once.
 
 Pages arrive in any order.  Each micro-batch lands its page fetches,
-partitioned by request, then reads back only the folders of the requests
-the batch touched (those not emitted yet):
-their landed pages are resolved (:mod:`ledgerlake.sources.api_pages`), and a
-request whose page chain is now complete and which has not been emitted
-before has its records appended to the output and its id to the emitted
+partitioned by request, then reads back only the folders of the requests it
+touched that were not emitted yet.  Their page chains are walked once
+(:mod:`ledgerlake.sources.api_pages`), and a request whose chain is now
+complete has its records appended to the output and its id to the emitted
 set.  Pages of unfinished requests stay landed for later batches.  Every
 write is keyed by batch id and done at most once, so a restart neither
 loses nor doubles records, and a page fetched twice still gives its
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.plans.storage import materialize
 from ledgerlake.sources import api_pages
 from ledgerlake.sources.schemas import API_PAGES_SCHEMA, BRONZE_COLUMNS
 from ledgerlake.streaming import sinks
@@ -56,11 +56,10 @@ class PageIngestSinks:
         # the landed pages are filtered by partition folder, not scanned.
         pending = [r[0] for r in touched.join(done, "request_id", "left_anti").collect()]
         pages = self.landed_pages(spark).filter(F.col("request_id").isin(pending))
-        records = api_pages.parsed_records(pages).persist()
-        sinks.write_batch_once(records, self.records, batch_id)
-        complete = api_pages.request_outcomes(pages).filter("complete").select("request_id")
+        chains = materialize(api_pages.page_chains(pages))
+        sinks.write_batch_once(api_pages.parsed_records(pages, chains), self.records, batch_id)
+        complete = api_pages.request_outcomes(pages, chains=chains).filter("complete").select("request_id")
         sinks.write_batch_once(complete, self.emitted, batch_id)
-        records.unpersist()
 
     def emitted_records(self, spark: SparkSession) -> DataFrame:
         return sinks.read_batches(spark, self.records, RECORDS_SCHEMA).select(*RECORD_COLUMNS)
