@@ -48,8 +48,9 @@ def parse_day(c: Column | str) -> Column:
 
 
 def format_day(c: Column | str) -> Column:
-    """A date written back as ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    """A date written back as ``yyyy-MM-dd`` text (a plain cast, with no
+    detour through a timestamp in the session time zone)."""
+    return _col(c).cast("string")
 
 
 def sale_date_text(c: Column | str) -> Column:
