@@ -72,7 +72,7 @@ def scratch():
     return tempfile.mkdtemp(prefix="ledgerlake-stream-")
 
 
-def _move_in(spark, src, dest_folder, name):
+def _copy_in(spark, src, dest_folder, name):
     df = spark.read.parquet(src)
     df.coalesce(1).write.parquet(os.path.join(dest_folder, name))
 
@@ -85,7 +85,7 @@ def test_restart_between_arrivals_neither_loses_nor_doubles(spark, sf0001, scrat
     root = os.path.join(scratch, "upsert")
     land_root = os.path.join(scratch, "landing")
     for i, part in enumerate(parts):
-        _move_in(spark, part, inbox, f"arrival-{i}")
+        _copy_in(spark, part, inbox, f"arrival-{i}")
         stream = sources.landed_stream(spark, inbox + "/*", RAW_SCHEMA, max_files_per_trigger=1)
         query, out = versions.start_line_upsert(stream, root, compact_every=2)
         sinks.run_available(query)
@@ -106,7 +106,7 @@ def test_on_time_totals_survive_snapshots_and_restarts(spark, sf0001, scratch):
     inbox = os.path.join(scratch, "inbox")
     root = os.path.join(scratch, "on_time")
     for i, part in enumerate(parts):
-        _move_in(spark, part, inbox, f"arrival-{i}")
+        _copy_in(spark, part, inbox, f"arrival-{i}")
         stream = sources.landed_stream(spark, inbox + "/*", RAW_SCHEMA, max_files_per_trigger=1)
         query, out = on_time.start_on_time_revenue(stream, root, compact_every=2)
         sinks.run_available(query)
@@ -123,7 +123,7 @@ def test_page_ingest_holds_unfinished_requests_across_batches(spark, sf0001, scr
     inbox = os.path.join(scratch, "inbox")
     root = os.path.join(scratch, "pages")
     for i, part in enumerate(parts):
-        _move_in(spark, part, inbox, f"arrival-{i}")
+        _copy_in(spark, part, inbox, f"arrival-{i}")
         stream = sources.landed_stream(spark, inbox + "/*", API_PAGES_SCHEMA, max_files_per_trigger=1)
         query, out = pages.start_page_ingest(stream, root)
         sinks.run_available(query)
