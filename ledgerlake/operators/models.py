@@ -26,7 +26,6 @@ from pyspark.ml.feature import (
     IndexToString,
     NGram,
     RegexTokenizer,
-    StandardScaler,
     StringIndexer,
     VectorAssembler,
 )
@@ -118,17 +117,35 @@ def store_features(gold: DataFrame) -> DataFrame:
     )
 
 
+# Weight of store size against category mix in the segment distance: one
+# standard deviation of log revenue counts as much as moving half of a
+# store's revenue from one category to another.
+SIZE_WEIGHT = 0.5
+
+
+def segment_features(gold: DataFrame, size_weight: float = SIZE_WEIGHT) -> DataFrame:
+    """The vectors stores are clustered on: category revenue shares as they
+    are (fractions that add up to one, so every category counts alike
+    without rescaling rare ones into outliers) and log revenue standardized
+    across stores and weighted by ``size_weight``."""
+    features = store_features(gold)
+    share_cols = [c for c in features.columns if c.startswith("share_")]
+    mean = features.agg(F.avg("log_revenue")).scalar()
+    spread = features.agg(F.stddev("log_revenue")).scalar()
+    size = F.coalesce((F.col("log_revenue") - mean) / F.nullif(spread, F.lit(0.0)), F.lit(0.0)) * size_weight
+    sized = features.withColumn("size", size)
+    return VectorAssembler(inputCols=share_cols + ["size"], outputCol="features").transform(sized)
+
+
 def segment_stores(gold: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """Stores grouped into ``k`` segments by category mix and size.
+    """Stores grouped into ``k`` segments by category mix and size (k-means
+    over :func:`segment_features`).
 
     The set of categories is one row per category name, small by nature;
     it names the feature columns."""
-    features = store_features(gold)
-    share_cols = [c for c in features.columns if c.startswith("share_")]
-    assembled = VectorAssembler(inputCols=share_cols + ["log_revenue"], outputCol="_raw").transform(features)
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
-    return model.transform(scaled).select(
+    vectors = segment_features(gold)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(vectors)
+    return model.transform(vectors).select(
         "store", F.col("segment").cast("int").alias("segment"), "lines", "revenue"
     )
 
