@@ -211,6 +211,11 @@ def store_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_weekly_revenue(gold(spark, data_dir))
 
 
+def county_weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per county and day of week."""
+    return reports.county_weekday_revenue(gold(spark, data_dir))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
     return reports.dashboard_kpis(gold(spark, data_dir), run_date(spark))

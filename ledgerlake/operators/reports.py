@@ -301,6 +301,15 @@ def store_weekly_revenue(gold: DataFrame) -> DataFrame:
     )
 
 
+def county_weekday_revenue(gold: DataFrame) -> DataFrame:
+    """Lines and revenue per county and day of week (1 = Monday), the
+    figures behind a county-by-weekday heat map."""
+    weekday = (F.weekday(_day()) + 1).cast("int")
+    return gold.groupBy("county", weekday.alias("weekday")).agg(
+        F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")
+    )
+
+
 def _daily_cents(gold: DataFrame) -> DataFrame:
     return gold.groupBy("sale_date").agg(F.sum(cents("sale_dollars")).alias("_cents"))
 

@@ -155,3 +155,8 @@ SELECT store, CAST(isoyear(CAST(sale_date AS DATE)) AS INTEGER) AS week_year,
        CAST(week(CAST(sale_date AS DATE)) AS INTEGER) AS week,
        COUNT(DISTINCT invoice_line_no) AS invoices, {_REVENUE} AS revenue
 FROM gold GROUP BY 1, 2, 3"""
+
+COUNTY_WEEKDAY_REVENUE_SQL = LAYERS_CTE_SQL + f"""
+SELECT county, CAST(isodow(CAST(sale_date AS DATE)) AS INTEGER) AS weekday,
+       COUNT(*) AS lines, {_REVENUE} AS revenue
+FROM gold GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ JOBS = [
     "store_monthly_revenue", "store_rank_in_region", "store_category_mix", "city_revenue",
     "region_mom_growth", "cumulative_revenue_daily", "revenue_7day_moving_avg", "category_share_by_region",
     "region_category_rollup", "price_per_liter_by_category", "weekday_revenue_profile", "dashboard_kpis",
-    "category_mom_growth", "store_weekly_revenue",
+    "category_mom_growth", "store_weekly_revenue", "county_weekday_revenue",
     "typed_lines", "silver_rejects_quarantine", "reject_reason_counts", "column_profile_raw",
     "duplicate_invoice_lines", "late_lines", "latest_line_versions", "unmatched_counties",
     "county_match_repair", "lookup_key_conflicts", "store_attribute_conflicts", "returns_by_store",

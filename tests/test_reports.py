@@ -35,6 +35,7 @@ CASES = [
     ("dashboard_kpis", reports_sql.DASHBOARD_KPIS_SQL),
     ("category_mom_growth", reports_sql.CATEGORY_MOM_GROWTH_SQL),
     ("store_weekly_revenue", reports_sql.STORE_WEEKLY_REVENUE_SQL),
+    ("county_weekday_revenue", reports_sql.COUNTY_WEEKDAY_REVENUE_SQL),
 ]
 
 
