@@ -66,9 +66,12 @@ def set_name(hashes: np.ndarray) -> int:
 
 
 def bitmap(hashes: np.ndarray, band: int) -> bytes:
-    """Bitmap of a size band: four bits for each n-gram of its smallest set, of
-    which each n-gram flips one."""
-    bits = np.bincount((hashes & np.uint64((4 << band) - 1)).astype(np.int64), minlength=max(64, 4 << band))
+    """Bitmap of a size band, in which each n-gram flips one bit.
+
+    With one to two bits for each n-gram, sets that share little differ in far
+    more bits than similar ones may."""
+    width = max(64, 1 << band)
+    bits = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width)
     return np.packbits((bits & 1).astype(np.uint8)).tobytes()
 
 
