@@ -10,9 +10,9 @@ intersecting the sorted hashes of both sets.
 
 The order puts n-grams that many documents hold last, so that common passages open
 no large tiles.  Equal sets are compared once.  Only whole components are wanted, so
-a set stops after a few partners in a tile, and tiles whose sets are all connected
-by then are not looked at again; rounds go on until no tile was left early, so no
-link between two components is lost.
+a set stops after a few partners in a tile.  Tiles that a set left early are looked
+at again while they hold several components, until none was left early, so no link
+between two components is lost.
 
 Defined results for unusual rows: null and empty texts, and texts of white space,
 have no n-grams and stay alone; a text with fewer words than n is one n-gram; a null
@@ -196,7 +196,7 @@ def compare_tiles(tiles: DataFrame, percent: int, partners: int) -> DataFrame:
 def verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by exact intersection."""
     names = pairs.selectExpr("a set").unionByName(pairs.selectExpr("b set")).distinct()
-    needed = stored(one_each(sets).join(names, "set").select("id"), "needed_sets")
+    needed = one_each(sets).join(names, "set").select("id")
     few = needed.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     texts = docs.join(F.broadcast(needed) if few else needed, "id", "left_semi")
 
@@ -233,23 +233,22 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     keys = stored(keys, "shared_keys")
     bitmaps = one_each(sets, "n", F.arrays_zip("bands", "bitmaps").alias("bitmap")).select("set", "n", F.inline("bitmap").alias("band", "bitmap"))
 
-    links, labels = None, None
-    partners, all_keys, early = 2, False, 1
-    while early or not all_keys:
-        # The first keys of each set connect most copies; then all keys count, in
-        # tiles that still hold several components.
-        all_keys = labels is not None
-        rows = keys if all_keys else keys.where(F.col("place") < FIRST_KEYS)
-        if labels is None:
-            rows = rows.withColumn("component", F.col("set"))
-        else:
-            rows = rows.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    # The first keys of each set connect most copies.
+    rows = keys.where(F.col("place") < FIRST_KEYS).withColumn("component", F.col("set"))
+    found = stored(compare_tiles(rows.join(bitmaps, "set"), percent, 2), "pairs")
+    labels = connected_components(verify(found.where("b is not null"), docs, sets, size, percent))
+    # Then all keys count, in tiles that still hold several components.
+    partners, early = 16, True
+    while early:
+        rows = keys.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
         rows = rows.withColumn("open", F.min("component").over(tile) != F.max("component").over(tile)).where("open")
         found = stored(compare_tiles(rows.join(bitmaps, "set"), percent, partners), "pairs")
-        early = found.where("b is null").limit(1).count()
-        new = stored(verify(found.where("b is not null"), docs, sets, size, percent), "verified")
-        links = new if links is None else links.unionByName(new)
-        labels = connected_components(links)
+        links = verify(found.where("b is not null"), docs, sets, size, percent)
+        labels = connected_components(links.unionByName(labels.selectExpr("node a", "component b")))
+        # Only sets that left a tile early have more partners to meet.
+        unfinished = found.where("b is null").select(F.col("a").alias("set"))
+        early = unfinished.limit(1).count() > 0
+        keys = keys.join(keys.join(unfinished, "set").select("key").distinct(), "key", "left_semi")
         partners *= 8
     groups = sets.join(labels.withColumnRenamed("node", "set"), "set", "left").select("id", "n", "set", F.coalesce("component", "set").alias("component"))
     smallest = groups.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
