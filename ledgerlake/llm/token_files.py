@@ -24,6 +24,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,10 @@ PART_CLASSES[[b for b in range(128) if chr(b).isalnum()]] = 1
 PART_CLASSES[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "'"]] = 2
 
 
+# Ids of the intermediate table, which fits vocabularies below 65,536 in half the space.
+SHORT_IDS, LONG_IDS = "<u2", "<u4"
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words it has met.
 
@@ -91,17 +96,24 @@ class WordEncoder:
         return ids[places], np.bincount(words.row, count, len(offsets) - 1).astype(np.int64)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """id and token ids (little-endian unsigned 32-bit) of every document."""
+@lru_cache(1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words between tasks."""
+    return WordEncoder(tokenizer_file)
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, id_type: str = LONG_IDS) -> DataFrame:
+    """id and token ids (numbers of ``id_type``) of every document."""
+    width = np.dtype(id_type).itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             for start, data, offsets in text_blocks(batch["text"], TEXT_BLOCK):
                 ids, counts = encoder.encode(data, offsets)
                 ends = np.cumsum(counts)
-                ids = np.insert(ids, ends, end_id).astype("<u4")
-                limits = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int64) * 4
+                ids = np.insert(ids, ends, end_id).astype(id_type)
+                limits = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int64) * width
                 tokens = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(counts), [None, pa.py_buffer(limits), pa.py_buffer(ids)]
                 )
@@ -112,14 +124,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
     return docs.select("id", "text").mapInArrow(run, "id long, tokens binary")
 
 
-def id_counts(tokens: DataFrame) -> DataFrame:
+def id_counts(tokens: DataFrame, id_type: str) -> DataFrame:
     """How often each token id occurs in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch["tokens"]:
-                found = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+                found = np.bincount(np.frombuffer(value.as_buffer(), id_type))
                 if len(found) > len(total):
                     total = np.pad(total, (0, len(found) - len(total)))
                 total[: len(found)] += found
@@ -141,8 +153,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     """Encode ``docs`` (id, text) into a token folder at ``path``, which must not
     exist yet."""
     spark = docs.sparkSession
-    tokens = stored(encode_texts(docs, tokenizer_file, end_id), "tokens")
-    counts = id_counts(tokens).toPandas()
+    largest = max(end_id, word_encoder(tokenizer_file).tokenizer.get_vocab_size())
+    id_type = SHORT_IDS if largest < 1 << 16 else LONG_IDS
+    tokens = stored(encode_texts(docs, tokenizer_file, end_id, id_type), "tokens")
+    counts = id_counts(tokens, id_type).toPandas()
     frequencies = rans.scaled_frequencies(counts["count"].to_numpy(np.int64))
     spark.createDataFrame(
         list(zip(counts["id"].tolist(), frequencies.tolist())), "id long, frequency long"
@@ -167,7 +181,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
             if batch.num_rows:
                 part = batch["part"][0].as_py()
             for doc, value in zip(batch["id"].to_pylist(), batch["tokens"]):
-                held.append((doc, np.frombuffer(value.as_buffer(), "<u4")))
+                held.append((doc, np.frombuffer(value.as_buffer(), id_type).astype("<u4")))
                 size += len(held[-1][1])
                 if size >= BLOCK_TOKENS:
                     yield block(number, part, held)
