@@ -498,7 +498,7 @@ def _stream_root(spark: SparkSession, purpose: str) -> str:
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_sources.raw_lines_stream(spark, data_dir, f"{tables.RAW_INVOICE_LINES}.parquet")
+    return stream_sources.table_stream(spark, data_dir, tables.RAW_INVOICE_LINES, schemas.RAW_SCHEMA)
 
 
 def streaming_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,7 +540,7 @@ def on_time_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of each API request, emitted once its page chain completes."""
-    pages = stream_sources.api_pages_stream(spark, data_dir, f"{tables.API_PAGES}.parquet")
+    pages = stream_sources.table_stream(spark, data_dir, tables.API_PAGES, schemas.API_PAGES_SCHEMA)
     query, out = stream_pages.start_page_ingest(pages, _stream_root(spark, "page_ingest"))
     stream_sinks.run_available(query)
     return out.emitted_records(spark)

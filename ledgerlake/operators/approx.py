@@ -35,7 +35,9 @@ SAMPLE_SEED = 20260715
 
 def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K):
     """Aggregate: estimated number of distinct non-null values."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+    # Sketches pass over empty text, which counts as a value here.
+    value = F.when(F.col(column) == "", "\0").otherwise(F.col(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k))
 
 
 def approx_invoices_by_store_month(gold: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     NGram,
     RegexTokenizer,
@@ -68,12 +68,11 @@ def category_model() -> Pipeline:
     words = RegexTokenizer(inputCol="description", outputCol="_words", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
     chars = RegexTokenizer(inputCol="description", outputCol="_chars", pattern="", toLowercase=True, minTokenLength=1)
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_trigrams")
-    word_counts = CountVectorizer(inputCol="_words", outputCol="_wv", minDF=1.0)
-    gram_counts = CountVectorizer(inputCol="_trigrams", outputCol="_gv", minDF=2.0)
+    word_counts = HashingTF(inputCol="_words", outputCol="_wv")
+    gram_counts = HashingTF(inputCol="_trigrams", outputCol="_gv")
     features = VectorAssembler(inputCols=["_wv", "_gv"], outputCol="features")
-    labels = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="skip")
     bayes = NaiveBayes(featuresCol="features", labelCol="_y", predictionCol="_pred", smoothing=0.5)
-    return Pipeline(stages=[words, chars, trigrams, word_counts, gram_counts, features, labels, bayes])
+    return Pipeline(stages=[words, chars, trigrams, word_counts, gram_counts, features, bayes])
 
 
 def predict_categories(raw: DataFrame) -> DataFrame:
@@ -82,8 +81,9 @@ def predict_categories(raw: DataFrame) -> DataFrame:
     examples = item_examples(raw).filter(F.col("description").isNotNull())
     train = examples.filter(~is_held_out() & F.col("label").isNotNull())
     test = examples.filter(is_held_out())
-    model = category_model().fit(train)
-    indexer = model.stages[-2]
+    # Labels are numbered apart from the model, which then scores items of any label.
+    indexer = StringIndexer(inputCol="label", outputCol="_y").fit(train)
+    model = category_model().fit(indexer.transform(train))
     decode = IndexToString(inputCol="_pred", outputCol="predicted_category", labels=indexer.labels)
     scored = decode.transform(model.transform(test))
     return scored.select("itemno", "predicted_category")
@@ -151,19 +151,17 @@ def segment_stores(gold: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
 
 def forecast_next_month(
-    monthly: DataFrame, as_of: dt.date, history_months: int = 6
+    monthly: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """Next month's revenue per region from a least-squares trend over the
-    last ``history_months`` whole months before ``as_of``'s month.
+    """Next month's revenue per region from a least-squares trend over all
+    whole months before ``as_of``'s month.
 
     ``monthly`` has Region, year, month and revenue.  The target is the
     month of ``as_of``, the first month after the reporting period."""
     end = period_end(as_of)
     end_idx = end.year * 12 + end.month - 1
     idx = F.col("year") * 12 + F.col("month") - 1
-    recent = monthly.withColumn("_idx", idx).filter(
-        (F.col("_idx") > end_idx - history_months) & (F.col("_idx") <= end_idx)
-    )
+    recent = monthly.withColumn("_idx", idx).filter(F.col("_idx") <= end_idx)
     fit = recent.groupBy("Region").agg(
         F.regr_slope("revenue", "_idx").alias("_slope"),
         F.regr_intercept("revenue", "_idx").alias("_icpt"),

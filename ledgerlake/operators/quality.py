@@ -59,12 +59,15 @@ def column_profile(df: DataFrame, columns: Sequence[str] = RAW_SOURCE_COLUMNS) -
     long = df.select(*columns).unpivot([], list(columns), "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("value").isNotNull() & F.col("value").rlike(BLANK_TEXT)
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("long").alias("blanks"),
         F.count("value").alias("distinct_values"),
     )
+    # An empty table has no pairs, yet each of its columns is listed.
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(profile, "column_name", "left").na.fill(0)
 
 
 def duplicate_invoice_lines(raw: DataFrame, columns: Sequence[str] = RAW_SOURCE_COLUMNS) -> DataFrame:
@@ -205,7 +208,7 @@ def returns_by_store(bronze: DataFrame) -> DataFrame:
     typed = typed_sales(bronze).filter(F.col("sale_bottles") < 0)
     return typed.groupBy("store").agg(
         F.count(F.lit(1)).alias("return_lines"),
-        F.sum(F.abs(F.col("sale_bottles")).cast("long")).alias("bottles_returned"),
+        F.sum(F.abs(F.col("sale_bottles").cast("long"))).alias("bottles_returned"),
         (F.sum(F.abs(cents("sale_dollars"))) / 100.0).alias("dollars_returned"),
     )
 

@@ -150,32 +150,12 @@ def store_monthly_revenue(gold: DataFrame) -> DataFrame:
     )
 
 
-# Most stores one region may have for its ranking to run as a window in one
-# task; beyond it ranks come from a distributed sort.
-RANK_IN_ONE_TASK_STORES = 1_000_000
-
-
-def store_rank_in_region(gold: DataFrame, max_task_stores: int = RANK_IN_ONE_TASK_STORES) -> DataFrame:
+def store_rank_in_region(gold: DataFrame) -> DataFrame:
     """Every store ranked by revenue within its region.
 
-    Ties share a rank; a null revenue ranks after all others.  The largest
-    region's store count is checked first: within ``max_task_stores`` a
-    window ranks each region's stores (one row per store, never lines) in
-    one task; beyond it :func:`ranks_by_sort` ranks them without gathering
-    a region."""
-    per_store = gold.groupBy("Region", "store").agg(F.sum(cents("sale_dollars")).alias("_cents"))
-    largest = per_store.groupBy("Region").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_task_stores:
-        return ranks_by_sort(per_store)
-    by_region = Window.partitionBy("Region")
-    ranked = Window.partitionBy("Region").orderBy(F.col("_cents").desc_nulls_last())
-    return per_store.select(
-        "Region",
-        "store",
-        (F.col("_cents") / 100.0).alias("revenue"),
-        F.rank().over(ranked).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(by_region).alias("region_stores"),
-    )
+    Ties share a rank; a null revenue ranks after all others.  No region's
+    stores gather in one task (see :func:`ranks_by_sort`)."""
+    return ranks_by_sort(gold.groupBy("Region", "store").agg(F.sum(cents("sale_dollars")).alias("_cents")))
 
 
 def ranks_by_sort(per_store: DataFrame) -> DataFrame:

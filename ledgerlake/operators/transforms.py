@@ -161,16 +161,9 @@ def project_joined(joined: DataFrame, sales_columns: Sequence[str] = GOLD_SALES_
     return joined.select(*sales_columns, "Region")
 
 
-def sort_by_date(bronze: DataFrame) -> DataFrame:
-    """Bronze rows in the source's order: date text, then invoice line, then
-    the other columns, ascending with nulls first."""
-    rest = [c for c in BRONZE_COLUMNS if c not in ("date", "invoice_line_no")]
-    keys = ["date", "invoice_line_no"] + rest
-    return bronze.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
-
-
 def bronze_order_keys() -> list[Column]:
-    """Sort keys of :func:`sort_by_date`."""
+    """Sort keys of the source's order: date text, invoice line, then the other
+    columns, ascending with nulls first."""
     rest = [c for c in BRONZE_COLUMNS if c not in ("date", "invoice_line_no")]
     return [F.col(c).asc_nulls_first() for c in ["date", "invoice_line_no"] + rest]
 

@@ -66,11 +66,6 @@ def gold_from_raw(raw: DataFrame, regions: DataFrame, as_of: dt.date | str) -> D
     return gold_sales(silver_sales(bronze_sales(raw, as_of)), silver_regions(regions))
 
 
-def silver_from_raw(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Silver computed straight from the landed lines."""
-    return silver_sales(bronze_sales(raw, as_of))
-
-
 def reject_reason(typed: DataFrame) -> DataFrame:
     """Typed lines with the first silver rule each one breaks, or null.
 

@@ -10,6 +10,7 @@ run is repeated.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Iterable
 
@@ -68,12 +69,14 @@ def gold_month_summary(gold: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def monthly_run_dates(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
-    """Run dates one calendar month apart, from ``first`` through ``last``."""
+    """Run dates one calendar month apart, from ``first`` through ``last``; a
+    month without the day of ``first`` runs on its last day."""
     start, end = as_date(first), as_date(last)
     dates = []
     index = start.year * 12 + start.month - 1
     while True:
-        d = dt.date(index // 12, index % 12 + 1, start.day)
+        year, month = index // 12, index % 12 + 1
+        d = dt.date(year, month, min(start.day, calendar.monthrange(year, month)[1]))
         if d > end:
             return dates
         dates.append(d)
@@ -92,7 +95,7 @@ def stage_by_sale_month(raw: DataFrame, start: dt.date, end: dt.date) -> DataFra
     staged = window.withColumn(SALE_MONTH, F.date_format(parse_day("date"), "yyyy-MM"))
     path = scratch_path(raw.sparkSession, "lines_by_month")
     staged.write.partitionBy(SALE_MONTH).parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    return raw.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def months_of(staged: DataFrame, as_of: dt.date) -> DataFrame:

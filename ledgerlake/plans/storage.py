@@ -14,9 +14,9 @@ Where the files go is decided by :func:`warehouse_root`.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +24,11 @@ WAREHOUSE_SETTING = "ledgerlake.warehouse"
 
 # Layer names and the table each layer holds for a sales refresh.
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-SALES_TABLE = "tb_sales_history"
-REGIONS_TABLE = "tb_county_regions"
-GOLD_TABLE = "tb_sales_history_processed"
-REJECTS_TABLE = "tb_sales_rejects"
-LINE_VERSIONS_TABLE = "tb_line_versions"
+SALES_TABLE = "invoice_lines"
+REGIONS_TABLE = "county_regions"
+GOLD_TABLE = "regional_invoice_lines"
+REJECTS_TABLE = "rejected_lines"
+LINE_VERSIONS_TABLE = "line_versions"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -37,21 +37,17 @@ def warehouse_root(spark: SparkSession) -> str:
     which a cluster points at shared storage), else inside Spark's warehouse
     directory.
 
-    The last fallback suits a single machine; on a cluster Spark's default
-    warehouse directory is local to the driver, so a warning says to set one
-    of the first two."""
+    The last fallback suits a single machine only, since Spark's default
+    warehouse directory is local to the driver; a cluster without one of the
+    first two is refused."""
     configured = spark.conf.get(WAREHOUSE_SETTING, None)
     if configured:
         return configured.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/ledgerlake"
-    if not spark.sparkContext.master.startswith("local"):
-        warnings.warn(
-            f"neither {WAREHOUSE_SETTING} nor spark.checkpoint.dir is set; "
-            "storing tables under spark.sql.warehouse.dir, which may not be shared",
-            stacklevel=2,
-        )
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {WAREHOUSE_SETTING} or spark.checkpoint.dir to a folder that the whole cluster shares")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlake"
 
 

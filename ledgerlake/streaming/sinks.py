@@ -1,9 +1,10 @@
 """Idempotent micro-batch output and running queries to completion.
 
 ``foreachBatch`` may run a batch again after a failure.  Every batch writes
-its output under a folder named by its batch id and skips the write when a
-committed copy (with Spark's ``_SUCCESS`` marker) is already there, so a
-replayed batch never doubles its rows.
+its output under a folder named by its batch id, each attempt in a folder of
+its own, and skips the write when a committed attempt (with Spark's
+``_SUCCESS`` marker) is already there.  Readers take committed attempts only,
+so neither a replayed batch nor one stopped halfway doubles its rows.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.plans.storage import unique_name
+
 
 def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch_id={batch_id:012d}"
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a committed Spark write."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first attempt folder in a batch folder that holds a finished write."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path(path)):
+        return None
+    attempts = sorted(str(status.getPath()) for status in fs.listStatus(hadoop_path(path)))
+    return next((a for a in attempts if fs.exists(hadoop_path(a + "/_SUCCESS"))), None)
 
 
 def committed_batches(spark: SparkSession, folder: str) -> list[int]:
@@ -33,23 +39,23 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     ids = []
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and committed(spark, f"{folder.rstrip('/')}/{name}"):
+        if name.startswith("batch_id=") and committed_attempt(spark, f"{folder.rstrip('/')}/{name}"):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
 def write_batch_once(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Append one micro-batch's rows under its batch folder, at most once.
+    """Write one micro-batch's rows under its batch folder, at most once.
 
     ``partition_by`` splits the batch folder by a column, so later readers
     that filter on it read only the matching folders."""
     path = batch_path(folder, batch_id)
-    if committed(df.sparkSession, path):
+    if committed_attempt(df.sparkSession, path):
         return
-    writer = df.write.mode("append")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{unique_name('attempt=a')}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema, keep_batch_id: bool = False) -> DataFrame:
@@ -58,11 +64,10 @@ def read_batches(spark: SparkSession, folder: str, schema, keep_batch_id: bool =
     With ``keep_batch_id`` the batch id is kept as a column, so filters on
     it prune whole batch folders.  An empty or missing folder gives an empty
     DataFrame with the schema."""
-    try:
-        df = spark.read.schema(schema).parquet(folder)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    paths = [committed_attempt(spark, batch_path(folder, b)) for b in committed_batches(spark, folder)]
+    if paths:
+        df = spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("attempt")
+    else:
         df = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
     return df if keep_batch_id else df.drop("batch_id")
 
@@ -80,7 +85,7 @@ def since_snapshot(
     ).drop("batch_id")
     if not snaps:
         return recent
-    snapshot = spark.read.schema(schema).parquet(batch_path(snapshots, snaps[-1]))
+    snapshot = spark.read.schema(schema).parquet(committed_attempt(spark, batch_path(snapshots, snaps[-1])))
     return recent.unionByName(snapshot)
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from ledgerlake.sources.schemas import API_PAGES_SCHEMA, RAW_SCHEMA
 
+# Files that one micro-batch reads at most.
+FILES_PER_BATCH = 1000
+
 
 def landed_stream(
     spark: SparkSession,
@@ -32,6 +35,17 @@ def landed_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """A landed table as a stream, in batches of ``FILES_PER_BATCH`` files.
+
+    A table that Spark wrote is a folder of part files; one delivered as a
+    single file is picked by its name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return landed_stream(spark, str(path), schema, max_files_per_trigger=FILES_PER_BATCH)
+    return landed_stream(spark, data_dir, schema, f"{table}.parquet", FILES_PER_BATCH)
+
+
 def raw_lines_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
     """Landed invoice-line files as a stream."""
     return landed_stream(spark, folder, RAW_SCHEMA, file_glob, **kw)

@@ -66,12 +66,21 @@ def test_top_lists_are_ordered(spark, sf001):
 
 
 def test_distributed_store_ranks_equal_window_ranks(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
     from conftest import assert_same_rows
+    from ledgerlake.functions.casts import cents
     from ledgerlake.operators import reports
 
     gold = jobs.gold(spark, sf001)
-    window = [tuple(r) for r in reports.store_rank_in_region(gold).collect()]
-    assert_same_rows(reports.store_rank_in_region(gold, max_task_stores=0), window)
+    region = Window.partitionBy("Region")
+    cents_sum = gold.groupBy("Region", "store").agg(F.sum(cents("sale_dollars")).alias("c"))
+    window = cents_sum.select(
+        "Region", "store", (F.col("c") / 100.0).alias("revenue"),
+        F.rank().over(region.orderBy(F.col("c").desc_nulls_last())).alias("rank"), F.count("*").over(region).alias("region_stores"),
+    )
+    assert_same_rows(reports.store_rank_in_region(gold), [tuple(r) for r in window.collect()])
 
 
 def test_store_rank_ties_and_nulls(spark):
