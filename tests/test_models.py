@@ -20,7 +20,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     want = {}
     for region in {r["Region"] for r in monthly}:
         pts = sorted((r["year"] * 12 + r["month"] - 1, r["revenue"]) for r in monthly
-                     if r["Region"] == region and end_idx - 6 < r["year"] * 12 + r["month"] - 1 <= end_idx)
+                     if r["Region"] == region and r["year"] * 12 + r["month"] - 1 <= end_idx)
         x = np.array([p[0] for p in pts], dtype=float)
         y = np.array([p[1] for p in pts], dtype=float)
         if len(pts) >= 2:
