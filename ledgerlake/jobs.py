@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import casts, period
 from ledgerlake.functions.period import as_date
-from ledgerlake.operators import approx, models, ordering, quality, reports, transforms
+from ledgerlake.operators import approx, baskets, models, ordering, quality, reports, store_versions, transforms
 from ledgerlake.plans import api_refresh, layers, refresh, sql_access, storage
 from ledgerlake.sources import api_pages, files, schemas, tables
 from ledgerlake.streaming import landing as stream_landing
@@ -330,6 +330,16 @@ def approx_heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitter_items(silver(spark, data_dir))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that stores order on one invoice, with their lift."""
+    return baskets.items_bought_together(silver(spark, data_dir))
+
+
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, city and county of every store with the days they held."""
+    return store_versions.store_history(tables.raw_invoice_lines(spark, data_dir))
+
+
 def sampled_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue estimated from a 10% sample of gold lines."""
     return approx.sampled_total_revenue(gold(spark, data_dir))
@@ -382,12 +392,11 @@ def rolling_refresh_next_month(spark: SparkSession, data_dir: str, as_of=None) -
     """Refresh a month before the run date, then on the run date, on the same
     tables; per run, the months its gold table holds."""
     last = run_date(spark, as_of)
-    first = refresh.monthly_run_dates(dt.date(last.year - 1, last.month, last.day), last)[-2]
     return refresh.replay_refreshes(
         fresh_store(spark),
         tables.raw_invoice_lines(spark, data_dir),
         tables.county_regions(spark, data_dir),
-        [first, last],
+        [refresh.month_before(last), last],
     )
 
 
@@ -407,12 +416,28 @@ def rolling_refresh_replay(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export gold as CSV files with a header and read the export back."""
-    folder = f"{storage.warehouse_root(spark)}/exports/{storage.unique_name('gold_csv_')}"
-    path = files.write_csv(gold(spark, data_dir), folder)
+    """Export gold as CSV files with a header and read the export back.
+
+    Each export is a new folder; the catalog table ``sales_exports.gold_csv``
+    then names it, in place of the earlier one."""
+    store = storage.LayerStore(spark)
+    path = files.write_csv(gold(spark, data_dir), f"{store.root}/exports/gold_csv")
+    store.publish("exports", "gold_csv", path, schemas.GOLD_SCHEMA, "csv", files.CSV_WRITE_OPTIONS)
     return files.read_csv_export(spark, path, schemas.GOLD_SCHEMA)
 
 
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, table_format: str = "orc", options: dict[str, str] | None = None, as_of=None
+) -> DataFrame:
+    """Gold after refreshes a month apart, with every layer table kept in the
+    given table format."""
+    store = storage.LayerStore(spark, prefix=storage.unique_name("run_"), table_format=table_format, options=options)
+    last = run_date(spark, as_of)
+    raw, lookup = tables.raw_invoice_lines(spark, data_dir), tables.county_regions(spark, data_dir)
+    refresh.full_refresh(store, raw, lookup, refresh.month_before(last))
+    return refresh.full_refresh(store, raw, lookup, last)
+
+
 # Liters and revenue per region, year and month: the analyst query run over
 # the stored gold table.
 REGION_MONTH_ANALYST_SQL = """
@@ -566,8 +591,8 @@ def regional_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines of all history whose amount is unusual for their item
-    and bottle count."""
+    """Cleaned lines of all history whose price or bottle count is unusual for
+    their item and store."""
     return models.amount_anomalies(clean_history(spark, data_dir))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import cents
+from ledgerlake.plans.storage import materialize
 
 # Log2 of the number of registers of the distinct-count sketches.
 DISTINCT_LG_K = 12
@@ -72,8 +73,8 @@ def heavy_hitter_items(silver: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     Counts are combined inside each task before the shuffle, so the shuffle
     carries one row per item and task.  The total line count is a scalar
     subquery compared against each item's count."""
-    per_item = silver.groupBy("itemno").agg(F.count(F.lit(1)).alias("lines_approx"))
-    total = silver.agg(F.count(F.lit(1))).scalar()
+    per_item = materialize(silver.groupBy("itemno").agg(F.count(F.lit(1)).alias("lines_approx")))
+    total = F.coalesce(per_item.agg(F.sum("lines_approx")).scalar(), F.lit(0))
     return per_item.filter(F.col("lines_approx") >= total * share)
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import cents
 from ledgerlake.functions.period import period_end
+from ledgerlake.plans.storage import materialize
 
 # Items whose number ends in one of these digits are held out for testing.
 HELD_OUT_LAST_DIGITS = ("0", "5")
@@ -128,7 +129,7 @@ def segment_features(gold: DataFrame, size_weight: float = SIZE_WEIGHT) -> DataF
     are (fractions that add up to one, so every category counts alike
     without rescaling rare ones into outliers) and log revenue standardized
     across stores and weighted by ``size_weight``."""
-    features = store_features(gold)
+    features = materialize(store_features(gold))
     share_cols = [c for c in features.columns if c.startswith("share_")]
     mean = features.agg(F.avg("log_revenue")).scalar()
     spread = features.agg(F.stddev("log_revenue")).scalar()
@@ -182,37 +183,51 @@ def forecast_next_month(
     )
 
 
-# Robust deviations beyond which a line's unit price counts as unusual.
+# Robust deviations beyond which a line's unit price or bottle count is unusual.
 ANOMALY_THRESHOLD = 6.0
 
+# Fewest lines of an item in a store that show what the store usually buys of it.
+USUAL_LINES = 5
 
-def amount_anomalies(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Lines whose unit price (dollars per bottle) is far from the median
-    unit price of their item.
-
-    Medians and absolute deviations come from percentile sketches, which
-    are partial aggregates, so an item sold on a third of all lines is
-    summarised inside each task before the shuffle."""
-    priced = lines.filter(~F.isnan("sale_dollars") & (F.col("sale_bottles") > 0)).withColumn(
-        "unit_price", F.col("sale_dollars") / F.col("sale_bottles")
-    )
-    medians = priced.groupBy("itemno").agg(
-        F.percentile_approx("unit_price", 0.5, 10_000).alias("median_unit_price"),
-        F.count(F.lit(1)).alias("item_lines"),
-    )
-    with_median = priced.join(medians, "itemno")
-    spread = with_median.groupBy("itemno").agg(
-        F.percentile_approx(F.abs(F.col("unit_price") - F.col("median_unit_price")), 0.5, 10_000).alias("mad")
+
+def usual(lines: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Per key, the median of a value, the median distance from it and the
+    number of lines, as ``<name>``, ``<name>_spread`` and ``<name>_lines``.
+
+    Medians come from percentile sketches, which are partial aggregates, so an
+    item on a third of all lines is summarised inside each task first."""
+    centre = lines.groupBy(*keys).agg(
+        F.percentile_approx(value, 0.5, 10_000).alias(name), F.count(F.lit(1)).alias(f"{name}_lines")
     )
-    scored = with_median.join(spread, "itemno").withColumn(
-        "robust_z",
-        (F.col("unit_price") - F.col("median_unit_price"))
-        / F.greatest(F.col("mad") * 1.4826, F.col("median_unit_price") * 0.01, F.lit(0.01)),
+    distance = F.abs(F.col(value) - F.col(name))
+    spread = lines.join(centre, keys).groupBy(*keys).agg(F.percentile_approx(distance, 0.5, 10_000).alias(f"{name}_spread"))
+    return centre.join(spread, keys)
+
+
+def amount_anomalies(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Lines whose unit price is far from the item's usual one, or whose bottle
+    count is far from what the store usually buys of the item.
+
+    Bottle counts are compared as logarithms, so that half and double are equally
+    far.  A store with fewer than ``USUAL_LINES`` lines of an item is compared with
+    all stores.  ``item_lines`` tells how many lines the usual price rests on."""
+    priced = lines.filter(~F.isnan("sale_dollars")).select(
+        "*", (F.col("sale_dollars") / F.col("sale_bottles")).alias("unit_price"), F.log("sale_bottles").alias("_size")
     )
-    flagged = scored.filter((F.abs("robust_z") > threshold) & (F.col("item_lines") >= 5))
-    return flagged.select(
-        "invoice_line_no", "sale_date", "store", "itemno", "sale_bottles", "sale_dollars",
-        "unit_price", "median_unit_price",
-        (F.col("median_unit_price") * F.col("sale_bottles")).alias("expected_dollars"),
-        "robust_z",
+    items = usual(priced, ["itemno"], "unit_price", "_price").join(usual(priced, ["itemno"], "_size", "_all"), "itemno")
+    stores = usual(priced, ["store", "itemno"], "_size", "_own")
+    known = F.col("_own_lines") >= USUAL_LINES
+    size = F.when(known, F.col("_own")).otherwise(F.col("_all"))
+    size_spread = F.when(known, F.col("_own_spread")).otherwise(F.col("_all_spread"))
+    price_floor = F.greatest(F.col("_price") * 0.01, F.lit(0.01))
+    scored = priced.join(items, "itemno").join(stores, ["store", "itemno"]).select(
+        "invoice_line_no", "sale_date", "store", "itemno", "sale_bottles", "sale_dollars", "unit_price",
+        F.col("_price").alias("median_unit_price"),
+        F.exp(size).alias("usual_bottles"),
+        (F.col("_price") * F.col("sale_bottles")).alias("expected_dollars"),
+        ((F.col("unit_price") - F.col("_price")) / F.greatest(F.col("_price_spread") * 1.4826, price_floor)).alias("robust_z"),
+        # Differences below a quarter of the usual count are ordinary.
+        ((F.col("_size") - size) / F.greatest(size_spread * 1.4826, F.lit(0.25))).alias("bottles_z"),
+        F.col("_price_lines").alias("item_lines"),
     )
+    return scored.filter((F.abs("robust_z") > threshold) | (F.abs("bottles_z") > threshold))

@@ -83,6 +83,12 @@ def monthly_run_dates(first: dt.date | str, last: dt.date | str) -> list[dt.date
         index += 1
 
 
+def month_before(day: dt.date) -> dt.date:
+    """The same day a month earlier, or that month's last day."""
+    last = day.replace(day=1) - dt.timedelta(days=1)
+    return last.replace(day=min(day.day, last.day))
+
+
 SALE_MONTH = "_sale_month"
 
 

@@ -19,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_SETTING = "ledgerlake.warehouse"
 
@@ -76,25 +77,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """Values of a partition column in a partitioned folder, from the folder
-    names alone (no data file is read)."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders inside ``folder`` that hold a finished write."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
         return []
-    prefix = f"{column}="
-    return sorted(
-        status.getPath().getName()[len(prefix):]
-        for status in fs.listStatus(path)
-        if status.isDirectory() and status.getPath().getName().startswith(prefix)
-    )
+    names = sorted(status.getPath().getName() for status in fs.listStatus(path(folder)))
+    return [name for name in names if fs.exists(path(f"{folder}/{name}/_SUCCESS"))]
 
 
 class LayerStore:
-    """Layer tables registered in the catalog under ``<prefix>_<layer>``."""
+    """Layer tables registered in the catalog under ``<prefix>_<layer>``.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = "sales"):
+    ``table_format`` and ``options`` name the Spark data source that stores every
+    table, and its options."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        prefix: str = "sales",
+        table_format: str = "parquet",
+        options: dict[str, str] | None = None,
+    ):
+        self.table_format = table_format
+        self.options = options or {}
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self.prefix = prefix
@@ -128,7 +136,7 @@ class LayerStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         exists = self.spark.catalog.tableExists(name)
         if bucket_by is None:
-            df.write.mode("errorifexists").parquet(location)
+            df.write.format(self.table_format).options(**self.options).mode("errorifexists").save(location)
         else:
             column, buckets = bucket_by
             target = name if not exists else f"{name}__{unique_name('stage')}"
@@ -137,7 +145,9 @@ class LayerStore:
             # than one file per task.
             (
                 df.repartition(buckets, column)
-                .write.mode("errorifexists")
+                .write.format(self.table_format)
+                .options(**self.options)
+                .mode("errorifexists")
                 .bucketBy(buckets, column)
                 .sortBy(column)
                 .option("path", location)
@@ -150,14 +160,20 @@ class LayerStore:
                 self.spark.sql(f"DROP TABLE {target}")
                 self.spark.catalog.refreshTable(name)
             return self.spark.table(name)
-        if exists:
+        self.publish(layer, table, location, df.schema, self.table_format, self.options)
+        # Pinned to the version just written, so later replacements of the
+        # table do not change what this DataFrame reads.
+        return self.spark.read.format(self.table_format).options(**self.options).schema(df.schema).load(location)
+
+    def publish(self, layer: str, table: str, location: str, schema: StructType, source: str, options: dict[str, str]) -> None:
+        """Make the files in ``location`` the current version of a table."""
+        name = self.table_name(layer, table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
-            self.spark.catalog.createTable(name, path=location, source="parquet")
-        # Pinned to the version just written, so later replacements of the
-        # table do not change what this DataFrame reads.
-        return self.spark.read.parquet(location)
+            self.spark.catalog.createTable(name, path=location, source=source, schema=schema, **options)
 
     def default_buckets(self) -> int:
         """Buckets for key-bucketed tables: the session's shuffle partitions,

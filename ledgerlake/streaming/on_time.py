@@ -41,7 +41,7 @@ def daily_partials(rows: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     on_time = ~F.col("_late")
     return clean.groupBy("sale_date").agg(
         F.count(F.when(on_time, 1)).alias("lines"),
-        F.coalesce(F.sum(F.when(on_time, cents("sale_dollars"))), F.lit(0)).cast("long").alias("cents"),
+        F.sum(F.when(on_time, cents("sale_dollars"))).alias("cents"),
         F.count(F.when(F.col("_late"), 1)).alias("late_lines"),
     )
 

@@ -1,7 +1,7 @@
 """Continuous ingest of API pages, emitting each request's records once.
 
 Pages arrive in any order.  Each micro-batch lands its page fetches,
-partitioned by request, then reads back only the folders of the requests it
+bucketed by request, then reads back only the buckets of the requests it
 touched that were not emitted yet.  Their page chains are walked once
 (:mod:`ledgerlake.sources.api_pages`), and a request whose chain is now
 complete has its records appended to the output and its id to the emitted
@@ -36,6 +36,13 @@ RECORDS_SCHEMA = T.StructType(
 EMITTED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())])
 
 
+# Folders that each batch of pages is split into, by a hash of the request.
+BUCKETS = 64
+
+# Most pending request ids that are shipped to every task.
+BROADCAST_REQUESTS = 1_000_000
+
+
 class PageIngestSinks:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -49,13 +56,17 @@ class PageIngestSinks:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sinks.write_batch_once(batch, self.pages, batch_id, partition_by="request_id")
-        touched = batch.select("request_id").distinct()
+        bucket = F.pmod(F.xxhash64("request_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        sinks.write_batch_once(batch.select("*", bucket), self.pages, batch_id, partition_by="bucket")
         done = sinks.read_batches(spark, self.emitted, EMITTED_SCHEMA)
-        # At most the requests this batch touched: a short list of ids, so
-        # the landed pages are filtered by partition folder, not scanned.
-        pending = [r[0] for r in touched.join(done, "request_id", "left_anti").collect()]
-        pages = self.landed_pages(spark).filter(F.col("request_id").isin(pending))
+        touched = batch.select("request_id", bucket).distinct()
+        pending = materialize(touched.join(done, "request_id", "left_anti"))
+        buckets = [row["bucket"] for row in pending.select("bucket").distinct().collect()]
+        ids = pending.select("request_id")
+        if ids.limit(BROADCAST_REQUESTS + 1).count() <= BROADCAST_REQUESTS:
+            ids = F.broadcast(ids)
+        landed = self.landed_pages(spark).filter(F.col("bucket").isin(buckets)) if buckets else self.landed_pages(spark).limit(0)
+        pages = landed.join(ids, "request_id", "left_semi")
         chains = materialize(api_pages.page_chains(pages))
         sinks.write_batch_once(api_pages.parsed_records(pages, chains), self.records, batch_id)
         complete = api_pages.request_outcomes(pages, chains=chains).filter("complete").select("request_id")

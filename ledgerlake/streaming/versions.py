@@ -50,6 +50,7 @@ COMPACT_EVERY = 20
 DELTA_SCHEMA = T.StructType([
     T.StructField("sale_date", T.StringType()),
     T.StructField("lines", T.LongType()),
+    T.StructField("amounts", T.LongType()),
     T.StructField("cents", T.LongType()),
 ])
 
@@ -85,7 +86,8 @@ def daily_deltas(new_versions: DataFrame, old_versions: DataFrame) -> DataFrame:
     signed = clean_with_sign(new_versions, 1).unionByName(clean_with_sign(old_versions, -1))
     return signed.groupBy("sale_date").agg(
         F.sum("sign").cast("long").alias("lines"),
-        F.sum(F.col("sign") * F.coalesce(cents("sale_dollars"), F.lit(0))).cast("long").alias("cents"),
+        F.sum(F.when(cents("sale_dollars").isNotNull(), F.col("sign"))).cast("long").alias("amounts"),
+        F.sum(F.col("sign") * cents("sale_dollars")).cast("long").alias("cents"),
     )
 
 
@@ -115,7 +117,7 @@ class LineVersionSinks:
         """Snapshot the newest version per line, and the daily sums, through
         batch ``upto``."""
         sinks.write_batch_once(newest(self.published_before(spark, upto + 1)), self.snapshots, upto)
-        daily = sinks.summed(self.deltas_before(spark, upto + 1), ["sale_date"], ["lines", "cents"])
+        daily = sinks.summed(self.deltas_before(spark, upto + 1), ["sale_date"], ["lines", "amounts", "cents"])
         sinks.write_batch_once(daily, self.delta_snapshots, upto)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -145,9 +147,9 @@ class LineVersionSinks:
 
     def daily_revenue(self, spark: SparkSession) -> DataFrame:
         """Current lines and revenue per sale day."""
-        totals = sinks.summed(self.deltas_before(spark, 1 << 62), ["sale_date"], ["lines", "cents"])
+        totals = sinks.summed(self.deltas_before(spark, 1 << 62), ["sale_date"], ["lines", "amounts", "cents"])
         return totals.filter(F.col("lines") > 0).select(
-            "sale_date", "lines", (F.col("cents") / 100.0).alias("revenue")
+            "sale_date", "lines", F.when(F.col("amounts") > 0, F.col("cents") / 100.0).alias("revenue")
         )
 
 

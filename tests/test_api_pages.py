@@ -42,15 +42,6 @@ def test_page_chains_match_brute_force(spark, sf001):
     assert_same_rows(jobs.page_chain_resolution(spark, sf001), brute_force_chains(pdf))
 
 
-def test_distributed_walk_matches_brute_force(spark, sf001):
-    pdf = pd.read_parquet(os.path.join(sf001, "api_pages.parquet"))
-    pages = jobs.tables.api_pages(spark, sf001)
-    chains = api_pages.page_chains(pages, max_task_pages=0)
-    assert_same_rows(chains.select("request_id", "hop", "page_no", "url", "fetched"), brute_force_chains(pdf))
-    in_task = api_pages.page_chains(pages)
-    assert_same_rows(chains, [tuple(r) for r in in_task.collect()])
-
-
 def test_parsed_records_match_python_json(spark, sf001):
     pdf = pd.read_parquet(os.path.join(sf001, "api_pages.parquet"))
     outcomes = {r["request_id"]: r for r in jobs.api_request_outcomes(spark, sf001).collect()}
@@ -77,8 +68,7 @@ REC_A = '{"invoice_line_no": "A1", "date": "2024-03-10", "sale_bottles": 12, "sa
 REC_B = '{\n    "invoice_line_no": "B1",\n    "sale_dollars": "1e2",\n    "county": null\n  }'
 
 
-@pytest.mark.parametrize("max_task_pages", [api_pages.WALK_IN_ONE_TASK_PAGES, 0])
-def test_chain_cases_on_hand_built_pages(spark, max_task_pages):
+def test_chain_cases_on_hand_built_pages(spark):
     rows = [
         # request 1: page 2 fails once, then succeeds; complete.
         _page(1, 1, 1, "u1", "u2", 200, 0, f"[{REC_A}]"),
@@ -96,7 +86,7 @@ def test_chain_cases_on_hand_built_pages(spark, max_task_pages):
         _page(9, 5, 2, "z2", None, 200, 0, "[]"),
     ]
     pages = spark.createDataFrame(rows, API_PAGES_SCHEMA)
-    outcomes = {r["request_id"]: r for r in api_pages.request_outcomes(pages, max_task_pages).collect()}
+    outcomes = {r["request_id"]: r for r in api_pages.request_outcomes(pages).collect()}
     assert outcomes[1]["complete"] and outcomes[1]["stop_page"] is None
     assert outcomes[1]["retried_pages"] == 1 and outcomes[1]["failed_fetches"] == 1
     assert outcomes[1]["pages_reached"] == 2
@@ -155,6 +145,32 @@ def test_landing_twice_lands_each_record_once(spark, sf001):
     assert first == again == jobs.parse_api_records(spark, sf001).count()
 
 
+def test_landing_stopped_halfway_is_repeated(spark, sf0001):
+    import tempfile
+
+    from ledgerlake.plans import api_refresh, storage
+
+    store = storage.LayerStore(spark, root=tempfile.mkdtemp(prefix="ledgerlake-stop-"), prefix="stop")
+    pages = jobs.tables.api_pages(spark, sf0001)
+    # Made-up left-over of a stopped run: records without the list of their requests.
+    left = spark.createDataFrame([('{"meta":{},"record":{}}',)], "value string")
+    left.write.text(f"{api_refresh.landing_folder(store)}/records/landing_0")
+    assert api_refresh.landed_records(store).count() == 0
+    landed = api_refresh.land_complete_requests(store, pages).count()
+    assert landed == jobs.parse_api_records(spark, sf0001).count()
+
+
+def test_no_complete_request_lands_nothing(spark):
+    import tempfile
+
+    from ledgerlake.plans import api_refresh, storage
+
+    store = storage.LayerStore(spark, root=tempfile.mkdtemp(prefix="ledgerlake-none-"), prefix="none")
+    pages = spark.createDataFrame([_page(1, 1, 1, "u1", None, 500, 0, "x")], API_PAGES_SCHEMA)
+    assert api_refresh.read_landed(api_refresh.land_complete_requests(store, pages)).count() == 0
+    assert api_refresh.bronze_from_api(store, pages) is None
+
+
 def test_merge_twice_changes_nothing(spark, sf001):
     import tempfile
 
