@@ -7,7 +7,9 @@ longest common subsequence, and the lines that both share are deleted as templat
 
 Templates also hold lines that differ from page to page, such as menus and adverts,
 so elements that say by their name, class or role what they are (navigation,
-sidebars, notices, forms, reader comments and the like) are left out first.  And
+sidebars, notices, form controls, reader comments and the like) are left out first,
+unless they hold an article or most of the page's text: then they are its frame.  (A
+footer or nav element is one however long it is, if it holds no article.)  And
 pages may share real sentences, so a page with an article element keeps all lines
 of it, shared or not.
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,15 +44,23 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
-OUTSIDE = frozenset("nav footer aside form button dialog menu head".split())
+OUTSIDE = frozenset("nav footer aside button dialog menu head datalist".split())
+NEVER_STORY = frozenset("nav footer button menu head datalist label legend".split())
+FORM_LABELS = frozenset(("label", "legend"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset(("article", "main"))
-OUTSIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts sponsor sponsored promo promotion banner sidebar menu nav navbar navigation "
-    "breadcrumb breadcrumbs footer masthead cookie cookies consent notice gdpr newsletter subscribe comment comments "
-    "disqus share sharing social related popup modal pagination pager search contentinfo complementary alert".split()
+CELLS = frozenset("td th caption".split())
+TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption".split())
+OUTSIDE_NAMES = frozenset(
+    "ad ads advert advertisement adverts ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle sponsor sponsored "
+    "promo promotion banner sidebar widget-area menu main-menu nav-menu nav navbar navigation main-nav main-navigation "
+    "site-nav site-navigation post-navigation top-nav breadcrumb breadcrumbs footer site-footer page-footer masthead "
+    "site-header cookie cookies cookie-banner cookie-consent cookie-notice consent notice gdpr newsletter newsletter-signup "
+    "subscribe comment comments comments-area comment-list comment-form comment-respond disqus disqus-thread share sharing "
+    "share-buttons social social-links social-share related related-articles related-posts popup modal pagination pager "
+    "search search-form contentinfo complementary alert".split()
 )
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
 
@@ -64,56 +75,130 @@ class Page(NamedTuple):
     in_article: list[bool]
 
 
-def stands_outside(name: str, attributes: str, in_article: bool) -> bool:
+def stands_outside(name: str, attributes: str, in_article: bool, in_form: bool) -> bool:
     """Whether an element names itself as something beside the main text.  An
-    article's own header holds its title and stays."""
-    if name in OUTSIDE or (name == "header" and not in_article):
+    article's own header holds its title and stays.  Ids in an article and on
+    headings are link targets made from the text, and say nothing."""
+    if name in OUTSIDE or (name == "header" and not in_article) or (in_form and name in FORM_LABELS):
         return True
     if not attributes or name in MAIN or name in ("html", "body"):
         return False
-    words = {w for found in LABELS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    return not words.isdisjoint(OUTSIDE_WORDS) or bool(HIDDEN.search(attributes))
+    for kind, *value in LABELS.findall(attributes):
+        if kind.lower() == "id" and (in_article or name in HEADINGS):
+            continue
+        if not OUTSIDE_NAMES.isdisjoint("".join(value).lower().replace("_", "-").split()):
+            return True
+    return bool(HIDDEN.search(attributes))
+
+
+class Aside:
+    """An element that names itself as something beside the main text."""
+
+    def __init__(self, name: str, parent: Aside | None) -> None:
+        self.name = name
+        self.parent = parent
+        self.has_article = False
+        self.prose = 0
+        self.left_out = False
+
+
+class OpenElements:
+    """The elements that are open at one place of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, Aside | None]] = []
+        self.count: Counter[str] = Counter()
+        self.asides: list[Aside] = []
+
+    def open(self, name: str, aside: Aside | None) -> None:
+        self.stack.append((name, aside))
+        self.count[name] += 1
+        if aside:
+            self.asides.append(aside)
+
+    def remove(self, start: int, stop: int) -> None:
+        for name, aside in self.stack[start:stop]:
+            self.count[name] -= 1
+            if aside:
+                self.asides.remove(aside)
+        del self.stack[start:stop]
+
+    def close(self, name: str) -> None:
+        """End the innermost element of this name and what is open in it.  A tag
+        in a table cell ends nothing outside the cell, and an inline one no block."""
+        if not self.count[name]:
+            return
+        limits = ("table",) if name in TABLE_PARTS else CELLS
+        crossed = False
+        for at in range(len(self.stack) - 1, -1, -1):
+            found = self.stack[at][0]
+            if found == name:
+                self.remove(at, at + 1 if crossed else len(self.stack))
+                return
+            if found in limits and name != "table":
+                return
+            crossed = crossed or (name in INLINE and found not in INLINE)
 
 
 def text_lines(markup: str) -> tuple[list[str], list[bool]]:
     """The text of each block outside left-out elements, white space joined, and
     whether it stands in an article or main element."""
-    lines: list[str] = []
-    in_article: list[bool] = []
-    pieces: list[str] = []
-    article, skipped, depth, at = 0, "", 0, 0
+    blocks: list[tuple[list[tuple[str, Aside | None]], bool]] = []
+    pieces: list[tuple[str, Aside | None]] = []
+    asides: list[Aside] = []
+    elements = OpenElements()
+    count = elements.count
+    prose, at = 0, 0
 
-    def end_line() -> None:
-        if line := " ".join("".join(pieces).split()):
-            lines.append(line)
-            in_article.append(article > 0)
-        pieces.clear()
+    def add_text(text: str) -> None:
+        nonlocal prose
+        aside = elements.asides[-1] if elements.asides else None
+        pieces.append((html.unescape(text), aside))
+        if not count["a"]:  # menus are links, stories are not
+            length = len(text.strip())
+            prose += length
+            if aside:
+                aside.prose += length
 
     for tag in MARKUP.finditer(markup):
-        if not skipped and tag.start() > at:
-            pieces.append(html.unescape(markup[at : tag.start()]))
+        if tag.start() > at:
+            add_text(markup[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        closing = bool(tag[2])
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else name not in CLOSES_ITSELF
-                if depth <= 0:
-                    skipped = ""
-            continue
         if name == "br":
-            pieces.append(" ")
-        if name not in INLINE:
-            end_line()
-        if name in MAIN:
-            article = max(0, article + (-1 if closing else 1))
-        elif not closing and name not in VOID and stands_outside(name, tag[4], article > 0):
-            skipped, depth = name, 1
-    if not skipped:
-        pieces.append(html.unescape(markup[at:]))
-    end_line()
+            add_text(" ")
+        if name not in INLINE and pieces:
+            blocks.append((pieces, count["article"] + count["main"] > 0))
+            pieces = []
+        if tag[2]:
+            elements.close(name)
+        elif name not in VOID:
+            aside = None
+            if name in MAIN and elements.asides:
+                elements.asides[-1].has_article = True
+            elif stands_outside(name, tag[4], count["article"] + count["main"] > 0, count["form"] > 0):
+                aside = Aside(name, elements.asides[-1] if elements.asides else None)
+                asides.append(aside)
+            elements.open(name, aside)
+    add_text(markup[at:])
+    blocks.append((pieces, count["article"] + count["main"] > 0))
+
+    for aside in reversed(asides):
+        if aside.parent:
+            aside.parent.prose += aside.prose
+            aside.parent.has_article |= aside.has_article
+    for aside in asides:
+        # A long footer under a short story is still a footer.
+        frame = aside.has_article or (aside.name not in NEVER_STORY and 2 * aside.prose > prose)
+        aside.left_out = not frame or (aside.parent is not None and aside.parent.left_out)
+    lines: list[str] = []
+    in_article: list[bool] = []
+    for pieces, protected in blocks:
+        if line := " ".join("".join(text for text, aside in pieces if not (aside and aside.left_out)).split()):
+            lines.append(line)
+            in_article.append(protected)
     return lines, in_article
 
 

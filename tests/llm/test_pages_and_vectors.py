@@ -42,6 +42,17 @@ def test_page_text(spark):
     assert got == [(1, "First& more"), (2, "Second& more"), (3, "T\nOne two xy"), (4, ""), (5, "cut &am"), (5, "cut &am")]
 
 
+def test_frames_around_the_story_stay():
+    story = "<p>A long story that fills most of the page.</p><p>It goes on.</p>"
+    lines = ["A long story that fills most of the page.", "It goes on."]
+    for frame in ("<div class='content-sidebar-wrap'>{}</div>", "<div class='with-sidebar'>{}</div>", "<div class='sidebar'>{}</div>",
+                  "<form><input><label>Find</label><button>Go</button>{}</form>", "<div class='notice'><article>{}</article></div>"):
+        page = frame.format(story) + "<div class='site-footer'>Imprint</div><div class='wide sidebar'>More</div>"
+        assert html_text.text_lines(page)[0] == lines
+    inside = "<article><section id='related-work'>One</section><h2 id='search-results'>Two</h2><h2 id='comments'>Three</h2><p class='share'>x</p></article>"
+    assert html_text.text_lines(inside + story)[0] == ["One", "Two", "Three", *lines]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(300, 8)).round(3)
