@@ -235,16 +235,14 @@ def common_length(a: str, b: str) -> int:
 
 
 def main_text(page: Page, neighbours: list[Page]) -> str:
-    """The page's lines without those that its nearest neighbour shares."""
-    if any(page.in_article):
-        keep = page.in_article
-    else:
-        near = [n for n in neighbours if n.host == page.host]
-        keep = [True] * len(page.lines)
-        if near:
-            other = max(near, key=lambda n: common_length(n.path, page.path))
-            shared = shared_lines(page.lines, other.lines)
-            keep = keep if all(shared) else [not x for x in shared]
+    """The page's lines without those outside its article that its nearest neighbour shares."""
+    near = [n for n in neighbours if n.host == page.host]
+    keep = [True] * len(page.lines)
+    if near and not all(page.in_article):
+        other = max(near, key=lambda n: common_length(n.path, page.path))
+        shared = shared_lines(page.lines, other.lines)
+        if not all(shared):
+            keep = [protected or not x for protected, x in zip(page.in_article, shared)]
     return "\n".join(line for line, kept in zip(page.lines, keep) if kept)
 
 

@@ -33,13 +33,14 @@ def test_page_text(spark):
     rows = [
         (1, "http://h/a/1", page.format("First")), (2, "http://h/a/2", page.format("Second")),
         (3, "http://i/x", "<div>Daily News</div><article><header><h1>T</h1></header><p>One<br>two <b>x</b>y<script>'</p>'</script></article><footer>f"),
+        (6, "http://i/y", "<div>Daily News</div><div>Plain story</div><article>Teaser</article>"),
         (4, None, None), (5, "http://j/", "<p>cut &am"), (5, "http://j/", "<p>cut &am"),
     ]
     pages = spark.createDataFrame(rows, "id long, url string, html string").coalesce(1)
     spark.conf.set("spark.sql.shuffle.partitions", "1")
     got = sorted((r["id"], r["text"]) for r in html_text.extract_text(pages).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert got == [(1, "First& more"), (2, "Second& more"), (3, "T\nOne two xy"), (4, ""), (5, "cut &am"), (5, "cut &am")]
+    assert got == [(1, "First& more"), (2, "Second& more"), (3, "T\nOne two xy"), (4, ""), (5, "cut &am"), (5, "cut &am"), (6, "Plain story\nTeaser")]
 
 
 def test_frames_around_the_story_stay():
