@@ -51,6 +51,22 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset(("article", "main"))
 CELLS = frozenset("td th caption".split())
 TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption".split())
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr main menu nav ol p pre search section table ul".split()
+)
+# Elements that an opening tag ends if their own closing tag was omitted, and
+# the elements that it does not reach beyond.
+LISTS = CELLS | {"ul", "ol", "menu", "dir", "dl", "table"}
+ENDS = {
+    **dict.fromkeys(ENDS_PARAGRAPH, (frozenset("p"), CELLS | {"table", "button"})),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (TABLE_PARTS, frozenset(("table",)))),
+    **dict.fromkeys(("td", "th"), (frozenset(("td", "th", "caption")), frozenset(("tr", "table")))),
+    "li": (frozenset(("li",)), LISTS),
+    "dt": (frozenset(("dt", "dd")), LISTS),
+    "dd": (frozenset(("dt", "dd")), LISTS),
+    "tr": (frozenset(("tr", "td", "th", "caption")), frozenset(("table",))),
+}
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle sponsor sponsored "
     "promo promotion banner sidebar widget-area menu main-menu nav-menu nav navbar navigation main-nav main-navigation "
@@ -123,6 +139,19 @@ class OpenElements:
                 self.asides.remove(aside)
         del self.stack[start:stop]
 
+    def make_room(self, name: str) -> None:
+        """End the elements that can't hold an element of this name."""
+        names, limits = ENDS[name]
+        if not any(self.count[n] for n in names):
+            return
+        start = len(self.stack)
+        for at in range(len(self.stack) - 1, -1, -1):
+            if self.stack[at][0] in names:
+                start = at
+            elif self.stack[at][0] in limits:
+                break
+        self.remove(start, len(self.stack))
+
     def close(self, name: str) -> None:
         """End the innermost element of this name and what is open in it.  A tag
         in a table cell ends nothing outside the cell, and an inline one no block."""
@@ -172,6 +201,8 @@ def text_lines(markup: str) -> tuple[list[str], list[bool]]:
         if name not in INLINE and pieces:
             blocks.append((pieces, count["article"] + count["main"] > 0))
             pieces = []
+        if not tag[2] and name in ENDS:
+            elements.make_room(name)
         if tag[2]:
             elements.close(name)
         elif name not in VOID:

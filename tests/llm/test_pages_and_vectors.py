@@ -54,6 +54,14 @@ def test_frames_around_the_story_stay():
     assert html_text.text_lines(inside + story)[0] == ["One", "Two", "Three", *lines]
 
 
+def test_left_out_elements_end_without_closing_tag():
+    page = (
+        "<p class='notice'>Note<p>One<p>Two<ul><li class='ad'>Ad<li>Three<ul><li>Four</ul><li>Five</ul>"
+        "<table><tr><td class='ad'>Ad<td>Six<tr class='ad'><td>Ad<tr><td>Seven</table><div><p class='ad'>Ad</div>Eight"
+    )
+    assert html_text.text_lines(page)[0] == ["One", "Two", "Three", "Four", "Five", "Six", "Seven", "Eight"]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(300, 8)).round(3)
