@@ -4,6 +4,8 @@ A page is cut into text lines, one per block element.  Pages are sorted by host
 and URL path, and each is paired with the neighbour whose path shares more with
 its own; such pages mostly come from one template.  Their lines are aligned by
 longest common subsequence, and the lines that both share are deleted as template.
+Neighbours that share three quarters of their text are copies of one page, such as
+its print view, and tell nothing about the template; they are passed over.
 
 Templates also hold lines that differ from page to page, such as menus and adverts,
 so elements that say by their name, class or role what they are (navigation,
@@ -14,8 +16,8 @@ pages may share real sentences, so a page with an article element keeps all line
 of it, shared or not.
 
 Defined results for unusual rows: null and empty pages give empty text; a markup
-that breaks off ends there; a page whose lines all occur in its neighbour is a copy
-and keeps them; the first and last page of a task compare with their one neighbour
+that breaks off ends there; a page that has only copies beside it keeps
+all lines; the first and last pages of a task compare with their one neighbour
 there; repeated rows are all returned; an empty table gives an empty result.
 """
 
@@ -24,7 +26,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -265,18 +267,53 @@ def common_length(a: str, b: str) -> int:
     return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def are_copies(page: Page, other: Page) -> bool:
+    """Whether three quarters of the shorter page's text are lines of both."""
+    if page.lines == other.lines:
+        return True
+    a, b = set(page.lines), set(other.lines)
+    return 4 * sum(map(len, a & b)) >= 3 * min(sum(map(len, a)), sum(map(len, b)))
+
+
 def main_text(page: Page, neighbours: list[Page]) -> str:
-    """The page's lines without those outside its article that its nearest neighbour shares."""
-    near = [n for n in neighbours if n.host == page.host]
+    """The page's lines without those outside its article that its nearest
+    neighbour shares.  Copies of the page don't count as neighbours."""
     keep = [True] * len(page.lines)
-    if near and not all(page.in_article):
-        other = max(near, key=lambda n: common_length(n.path, page.path))
-        shared = shared_lines(page.lines, other.lines)
-        if not all(shared):
+    if not all(page.in_article):
+        near = [n for n in neighbours if n.host == page.host and not are_copies(page, n)]
+        if near:
+            other = max(near, key=lambda n: common_length(n.path, page.path))
+            shared = shared_lines(page.lines, other.lines)
             keep = [protected or not x for protected, x in zip(page.in_article, shared)]
     return "\n".join(line for line, kept in zip(page.lines, keep) if kept)
 
 
+def page_texts(pages: Iterable[Page]) -> Iterator[tuple[object, str | None, str]]:
+    """Key, url and main text of each of the sorted pages.
+
+    Copies that follow each other wait together for the next other page.  They
+    hold each line once, so many copies take little memory."""
+    before: list[Page] = []
+    copies: list[Page] = []
+    fullest: list[Page] = []
+    known: dict[str, str] = {}
+    for page in pages:
+        if not page.lines:
+            yield page.key, page.url, ""
+            continue
+        if not (fullest and fullest[0].host == page.host and are_copies(fullest[0], page)):
+            for copy in copies:
+                yield copy.key, copy.url, main_text(copy, [*before, page])
+            before, copies, fullest, known = fullest, [], [page], {}
+        page = page._replace(lines=[known.setdefault(line, line) for line in page.lines])
+        copies.append(page)
+        # A short view may lack the template that the other copies show.
+        if sum(map(len, page.lines)) > sum(map(len, fullest[0].lines)):
+            fullest = [page]
+    for copy in copies:
+        yield copy.key, copy.url, main_text(copy, before)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """id, url and text of every row of ``pages`` (id, url, html)."""
 
@@ -293,17 +330,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "url", "text"])
 
         rows: list[tuple] = []
-        window: list[Page] = []
-        for page in parsed():
-            window.append(page)
-            if len(window) > 1:
-                rows.append((window[-2].key, window[-2].url, main_text(window[-2], window[:-2] + window[-1:])))
-                window = window[-2:]
+        for row in page_texts(parsed()):
+            rows.append(row)
             if len(rows) >= 500:
                 yield result(rows)
                 rows = []
-        if window:
-            rows.append((window[-1].key, window[-1].url, main_text(window[-1], window[:-1])))
         yield result(rows)
 
     keyed = pages.select("id", "url", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))

@@ -62,6 +62,16 @@ def test_left_out_elements_end_without_closing_tag():
     assert html_text.text_lines(page)[0] == ["One", "Two", "Three", "Four", "Five", "Six", "Seven", "Eight"]
 
 
+def test_views_of_one_page_keep_its_story():
+    story = "<div>Daily News</div><p>A story that all views of the page show.</p><p>It has a second line.</p><p>{} views</p>"
+    other = "<div>Daily News</div><p>Something else happened on the same day in another town.</p>"
+    markup = [("/a", story.format(n)) for n in (17, 18, 19)] + [("/b", other)]
+    pages = [html_text.Page(n, None, "h", path, *html_text.text_lines(text)) for n, (path, text) in enumerate(markup)]
+    texts = [text for _, _, text in html_text.page_texts(pages)]
+    assert texts[:3] == [f"A story that all views of the page show.\nIt has a second line.\n{n} views" for n in (17, 18, 19)]
+    assert texts[3] == "Something else happened on the same day in another town."
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(300, 8)).round(3)
