@@ -1,7 +1,8 @@
 """Sentences of well-known licences, and the sentence orders that identify them.
 
-Sentences are written as :func:`ledgerlake.llm.licenses.normalize` leaves them:
-lower case, words joined by one space, numbers as ``#``.
+Short statements are written as :func:`ledgerlake.llm.licenses.normalize` leaves
+them: lower case, words joined by one space, numbers as ``#``.  Official notices are
+kept as they are published; :mod:`ledgerlake.llm.licenses` cuts them into sentences.
 """
 
 SENTENCES = {
@@ -21,7 +22,6 @@ SENTENCES = {
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl-work": "this work is licensed under the gnu general public license version #",
     "gpl-reference": "licensed under the gnu general public license version #",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
     "lgpl-reference": "licensed under the gnu lesser general public license version #",
     "cc-by": "licensed under cc by #",
     "cc-by-sa": "licensed under cc by sa #",
@@ -44,7 +44,6 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("GPL", ("gpl-work",)),
     ("GPL", ("gpl-reference",)),
-    ("GPL", ("gpl-free",)),
     ("LGPL", ("lgpl-reference",)),
     ("CC-BY", ("cc-by",)),
     ("CC-BY-SA", ("cc-by-sa",)),
@@ -55,5 +54,74 @@ RULES = (
     ("CC0", ("cc-zero",)),
 )
 
-# Every sentence above has one of these, so other texts need no closer look.
-SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribut"
+APACHE_OPENING = 'Licensed under the Apache License, Version 2.0 (the "License");'
+APACHE_NOTICE = APACHE_OPENING + """
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+MPL_OPENING = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+MPL_NOTICE = MPL_OPENING + """
+If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+GNU_LICENSES = {
+    "GPL": ("GNU General Public License",),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License"),
+    "AGPL": ("GNU Affero General Public License",),
+}
+# Many programs put their own name into the opening, so it may be missing.
+GNU_OPENINGS = ("", "This program is free software: ", "This library is free software: ")
+GNU_GRANT = "you can redistribute it and/or modify it under the terms of the {} "
+GNU_VERSIONS = (
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "as published by the Free Software Foundation, version 3 of the License.",
+    "as published by the Free Software Foundation; version 2 of the License.",
+    "as published by the Free Software Foundation, version 3.",
+    "as published by the Free Software Foundation; version 2.",
+    "version 2 as published by the Free Software Foundation.",
+    "as published by the Free Software Foundation;",
+)
+
+CC_LICENSES = {
+    "CC-BY": ("Attribution",),
+    "CC-BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+    "CC-BY-NC": ("Attribution-NonCommercial", "Attribution-Noncommercial"),
+    "CC-BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"),
+    "CC-BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"),
+    "CC-BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs", "Attribution-Noncommercial-No Derivative Works"),
+}
+CC_STATEMENTS = tuple(
+    f"This work is licensed under {article} Creative Commons {{}} 4.0 {edition}License."
+    for article in ("a", "the") for edition in ("International ", "Unported ", "Generic ", "")
+)
+
+# Licence and the text of a notice that states it.
+NOTICES = (
+    ("Apache", APACHE_NOTICE),
+    ("Apache", APACHE_OPENING),
+    ("MPL", MPL_NOTICE),
+    ("MPL", MPL_OPENING),
+    *(
+        (license_name, opening + GNU_GRANT.format(title) + version)
+        for license_name, titles in GNU_LICENSES.items() for title in titles
+        for opening in GNU_OPENINGS for version in GNU_VERSIONS
+    ),
+    *(
+        (license_name, statement.format(title))
+        for license_name, titles in CC_LICENSES.items() for title in titles for statement in CC_STATEMENTS
+    ),
+    *((license_name, f"This work is licensed under {license_name.replace('CC-', 'CC ')} 4.0.") for license_name in CC_LICENSES),
+    ("CC0", "This work is marked with CC0 1.0 Universal."),
+    ("CC0", "This work is marked with CC0 1.0."),
+)
+
+# Every statement above has one of these, so other texts need no closer look.
+SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribut|cc0"

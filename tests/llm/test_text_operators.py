@@ -113,6 +113,51 @@ def test_license_rules():
     assert [m[0] for m in licenses.match_rules([(name, n, None) for n, name in enumerate(bsd[:3])])] == ["BSD-2-Clause"]
 
 
+GNU_NOTICE = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {} for more details."""
+NOTICES = {
+    ("Apache", "2.0"): """Copyright 2020 A. Name
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    https://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    ("GPL", "3"): GNU_NOTICE.format("program", ":", "General Public License", ",", "3", "General Public License"),
+    ("GPL", "2"): GNU_NOTICE.format("program", ";", "General Public License", ";", "2", "General Public License"),
+    ("LGPL", "2.1"): GNU_NOTICE.format("library", ";", "Lesser General Public License", ";", "2.1", "Lesser General Public License"),
+    ("AGPL", "3"): GNU_NOTICE.format("program", ":", "Affero General Public License", ",", "3", "Affero General Public License"),
+    ("MPL", "2.0"): """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ("CC-BY-SA", "4.0"): """This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.
+To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/.""",
+}
+
+
+@pytest.mark.parametrize("stated", NOTICES)
+@pytest.mark.parametrize("sign", ["", "# ", " * ", "// "])
+def test_standard_notices(stated, sign):
+    text = "\n".join((sign + line).rstrip() for line in NOTICES[stated].split("\n"))
+    text = f"/*\n{text}\n */\nint x;" if sign == " * " else text
+    matches = list(licenses.match_rules(licenses.known_sentences(text)))
+    assert [match[:2] for match in matches] == [stated]
+    if stated[0] == "Apache":
+        assert matches[0][3] == 6
+
+
 def test_quality_learns_and_keeps_columns(spark):
     r = random.Random(1)
     rows = [(i, sentence(r, 30) if i % 2 else sentence(r, 30).upper().replace(" ", "!! "), None, 1, 9.0) for i in range(80)]
