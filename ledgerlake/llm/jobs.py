@@ -34,7 +34,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3, ... takes of each document."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = stored(docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size")), "mix_sizes")
+    text = F.col("text")
+    sizes = stored(docs.select(
+        F.col("doc_id").alias("id"), mixing.text_key(text).alias("key"), "source", mixing.word_count(text).alias("size"),
+    ), "mix_sizes")
     mixed = mixing.with_copies(sizes, mixing.sampling_plan(sizes))
     return mixed.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",

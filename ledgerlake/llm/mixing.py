@@ -13,8 +13,9 @@ sample ends is found from sums per rank bin and an exact running sum inside one
 bin, so a source that holds most documents never gathers in one task.
 
 Defined results for unusual rows: a null text has size 0 and takes 0 words; a
-null source is a source of its own, the last one; rows that repeat an id and a
-size share one draw; an empty table gives an empty mix.
+null source is a source of its own, the last one; rows without an id are drawn by
+their text; rows that still share a draw are numbered where the sample ends, so only
+as many of them are taken as the target asks for; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from ledgerlake.llm.stored import stored
 
 BINS = 4096
 BROADCAST_SOURCES = 100_000
+SOME_ROWS = "fraction > 0 and size > 0 and (rank = edge_rank or rank = closing_rank)"
 
 
 def word_count(text: Column) -> Column:
@@ -35,6 +37,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def text_key(text: Column) -> Column:
+    """Tells rows without an id apart."""
+    return F.xxhash64(text)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
     """Words wanted of each source: all words shared by weight, no source above
     ``max_repeats`` times its size, what it can't take reshared by weight.
@@ -68,7 +75,8 @@ def with_rank(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     few = plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     plan = plan.withColumnRenamed("source", "_source")
     joined = docs.join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "size"), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    key = F.when(F.col("id").isNull(), F.col("key"))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "size", key), 11) + F.lit(0.5)) / F.lit(2.0**53)
     odds = draw / (1 - draw) * (1 - F.col("fraction")) / F.col("fraction")
     # odds/(1+odds) keeps the order and lies between 0 and 1; without a
     # fraction nothing more is taken and every rank is last.
@@ -76,8 +84,9 @@ def with_rank(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 
 def sampling_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3, seed: int = 17) -> DataFrame:
-    """One row per source: its target, certain copies, and the last rank that
-    gets one more copy.  ``sizes`` has id, source and size."""
+    """One row per source: its target, certain copies, the last rank of which all
+    rows get one more copy, and the ranks of which some do: edge_rows rows of
+    edge_rank and one of closing_rank.  ``sizes`` has id, key, source and size."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = stored(
         source_targets(sizes, weights, max_repeats)
@@ -99,10 +108,16 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_re
     )
     inside = ranked.join(last_bin, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bin") == F.col("_bin")))
     running = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("through", F.col("before") + F.sum("size").over(running))
     within = (
-        inside.withColumn("through", F.col("before") + F.sum("size").over(running)).where("through <= rest")
+        inside.where("through <= rest")
         .groupBy("source").agg(F.max("rank").alias("last_rank"), F.max("through").alias("before"))
     )
+    # Rows that share the next rank may fit in part.
+    edge = (
+        inside.where("through > rest").groupBy(F.col("source").alias("_source"))
+        .agg(F.min(F.struct("rank", "size")).alias("edge"))
+    )
     cuts = (
         last_bin.select(F.col("_source").alias("source"), (F.col("_bin") / BINS).alias("last_rank"), "before")
         .unionByName(within)
@@ -110,7 +125,11 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_re
     )
     plan = stored(
         plan.join(cuts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-        .drop("_source").withColumn("last_rank", F.coalesce("last_rank", F.lit(-1.0))),
+        .drop("_source").withColumn("last_rank", F.coalesce("last_rank", F.lit(-1.0)))
+        .join(edge, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+        .withColumn("edge_rank", F.coalesce("edge.rank", F.lit(-1.0)))
+        .withColumn("edge_rows", F.coalesce(F.floor((F.col("rest") - F.col("before")) / F.col("edge.size")), F.lit(0)))
+        .withColumn("before", F.col("before") + F.col("edge_rows") * F.coalesce("edge.size", F.lit(0))).drop("edge"),
         "mix_cuts",
     )
     gap = F.col("rest") - F.col("before")
@@ -121,14 +140,26 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_re
         .agg(F.min(F.struct(F.abs(gap - F.col("size")), "rank"))["rank"].alias("closing_rank"))
     )
     plan = plan.join(closing, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "before", "rest")
-    return stored(plan.withColumn("closing_rank", F.coalesce("closing_rank", F.lit(-1.0))), "mix_plan")
+    plan = stored(plan.withColumn("closing_rank", F.coalesce("closing_rank", F.lit(-1.0))), "mix_ends")
+    tied = (
+        with_rank(sizes, plan, seed).where(SOME_ROWS).groupBy("source", "rank").count().where("count > 1")
+        .select(F.col("source").alias("_source"), F.lit(True).alias("tied")).distinct()
+    )
+    plan = plan.join(tied, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    return stored(plan.withColumn("tied", F.coalesce("tied", F.lit(False))), "mix_plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
-    """How often the mix takes each document.  ``docs`` has id, source and size;
-    its other columns stay."""
-    ranked = with_rank(docs, plan, seed)
-    more = (F.col("fraction") > 0) & ((F.col("rank") <= F.col("last_rank")) | (F.col("rank") == F.col("closing_rank")))
+    """How often the mix takes each document.  ``docs`` has id, key, source and
+    size; its other columns stay."""
+    ranked = with_rank(docs, plan, seed).withColumn("place", F.lit(1))
+    if plan.where("tied").limit(1).count():
+        # Only the rows that share a rank at the end of a sample are numbered.
+        numbered = F.col("tied") & F.expr(SOME_ROWS)
+        order = Window.partitionBy("source", "rank").orderBy("key")
+        ranked = ranked.where(~numbered).unionByName(ranked.where(numbered).withColumn("place", F.row_number().over(order)))
+    some = F.when(F.col("rank") == F.col("edge_rank"), F.col("edge_rows")).otherwise(0) + (F.col("rank") == F.col("closing_rank")).cast("long")
+    more = (F.col("fraction") > 0) & ((F.col("rank") <= F.col("last_rank")) | (F.col("place") <= some))
     return ranked.withColumn("copies", (F.col("copies") + more.cast("long")).cast("int"))
 
 
@@ -136,7 +167,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rep
     """``docs`` (doc_id, text, source and any other columns, all unchanged) with
     every row as often as the mix takes it."""
     keyed = docs.select(
-        F.struct("*").alias("row"), F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")
+        F.struct("*").alias("row"), F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"),
+        text_key(F.col("text")).alias("key"),
     )
-    plan = sampling_plan(stored(keyed.select("id", "source", "size"), "mix_sizes"), weights, max_repeats, seed)
+    plan = sampling_plan(stored(keyed.select("id", "key", "source", "size"), "mix_sizes"), weights, max_repeats, seed)
     return with_copies(keyed, plan, seed).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")

@@ -92,6 +92,13 @@ def test_mix_reaches_targets(docs, rows):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("key", [None, 5])
+def test_mix_reaches_targets_with_repeated_rows(spark, key):
+    rows = [(key, "one two three", "a", 1, 0.1)] * 100 + [(n, "one two three", "b", 1, 0.1) for n in range(100, 200)]
+    taken = [r["source"] for r in mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), weights=(1, 2)).collect()]
+    assert abs(taken.count("a") - 200 / 3) <= 1 and abs(taken.count("b") - 400 / 3) <= 1
+
+
 def test_benchmark_passages(spark):
     passage = "The quick brown fox jumps over the lazy dog while nine tall zebras watch it from afar"
     edited = passage.replace("quick", "quack").replace("tall ", "")[:-1]
