@@ -259,8 +259,14 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
 def keep_one_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text and any other columns, all unchanged) with only the
-    document of the smallest id of each component."""
-    groups = link_near_copies(docs.withColumnRenamed("doc_id", "id"), size, percent)
-    kept = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    document of the smallest id of each component.
+
+    Documents without an id get one from their text, above the usual ids, so they
+    are compared like others.  Those without words too are no copies and all stay."""
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    nameless = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    keyed = docs.where(~nameless).withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), from_text))
+    groups = link_near_copies(keyed.select(F.col("_key").alias("id"), "text"), size, percent)
+    kept = groups.where("id = component_id").select(F.col("id").alias("_key")).distinct()
+    first = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"])
+    return first.select(docs.columns).unionByName(docs.where(nameless))

@@ -74,9 +74,13 @@ def test_near_copy_components(docs, rows):
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{n}" for n in range(40))
     docs = spark.createDataFrame([(2, text, "x", 1, 0.1), (1, text, "y", 1, 0.2), (1, text, "y", 1, 0.2), (3, None, None, None, None), (None, text, "z", 1, 0.3)], SCHEMA)
+    alone = text.replace("word", "term")
+    docs = docs.union(spark.createDataFrame([(None, alone, "z", 1, 0.3), (None, alone.upper(), "z", 1, 0.3), (None, " ", "z", 1, 0.3), (None, None, "z", 1, 0.3)], SCHEMA))
     kept = near_copies.keep_one_each(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] is None, r["doc_id"]) for r in kept.collect()) == [(False, 1), (False, 3), (True, None)]
+    rows = kept.collect()
+    assert sorted(r["doc_id"] for r in rows if r["doc_id"] is not None) == [1, 3]
+    assert sorted((r["text"] or "").lower() for r in rows if r["doc_id"] is None) == ["", " ", alone]
 
 
 def test_mix_reaches_targets(docs, rows):
