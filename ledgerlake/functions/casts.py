@@ -27,6 +27,10 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# Whole cents of one amount.
+CENTS = "decimal(34,0)"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -92,17 +96,25 @@ def as_text(c: Column | str) -> Column:
 
 def cents(c: Column | str) -> Column:
     """An amount that already carries two decimals, as a whole number of
-    cents.  NaN and infinities give null, so sums skip them.
+    cents.  NaN, infinities and amounts of 1e32 or more give null, so sums skip them.
 
-    Summing cents as 64-bit integers is exact and independent of how rows
-    are partitioned, which a floating-point sum is not."""
+    Summing cents as decimals is exact and independent of how rows are
+    partitioned, which a floating-point sum is not.  A double of 1e13 or more is
+    read digit by digit, since multiplying it would round it again."""
     x = _col(c)
-    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, F.rint(x * 100).cast("long"))
+    usual = F.abs(x) < F.lit(1e13)
+    return F.when(usual, F.rint(x * 100).cast("long").cast(CENTS)).when(
+        F.abs(x) < F.lit(1e32), (x.cast("decimal(34,2)") * 100).cast(CENTS)
+    )
 
 
 def sum_to_cent(c: Column | str) -> Column:
     """Aggregate: exact sum of two-decimal amounts, returned as a double.
 
     NaN values are skipped; a group with no countable value gives null."""
-    return (F.sum(cents(c)) / F.lit(100.0)).cast("double")
+    return dollars(F.try_sum(cents(c)))
+
+
+def dollars(total_cents: Column | str) -> Column:
+    """A number of whole cents as an amount."""
+    return _col(total_cents).cast("double") / F.lit(100.0)

@@ -444,8 +444,8 @@ REGION_MONTH_ANALYST_SQL = """
 SELECT Region,
        year(to_date(sale_date)) AS year,
        month(to_date(sale_date)) AS month,
-       CAST(SUM(try_cast(sale_liters AS DECIMAL(18, 2))) AS DOUBLE) AS liters,
-       CAST(SUM(try_cast(sale_dollars AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+       CAST(SUM(try_cast(sale_liters AS DECIMAL(38, 2))) AS DOUBLE) AS liters,
+       CAST(SUM(try_cast(sale_dollars AS DECIMAL(38, 2))) AS DOUBLE) AS revenue
 FROM {gold}
 GROUP BY Region, year(to_date(sale_date)), month(to_date(sale_date))
 """

@@ -87,5 +87,5 @@ def sampled_total_revenue(
     )
     return sample.agg(
         F.count(F.lit(1)).alias("sampled_rows"),
-        (F.coalesce(F.sum(cents("sale_dollars")), F.lit(0)) / 100.0 / fraction).alias("revenue_estimate"),
+        (F.coalesce(F.try_sum(cents("sale_dollars")), F.lit(0)) / 100.0 / fraction).alias("revenue_estimate"),
     )

@@ -63,14 +63,19 @@ def is_held_out(itemno_col: str = "itemno"):
     return F.substring(F.col(itemno_col), -1, 1).isin(*HELD_OUT_LAST_DIGITS)
 
 
+# Columns that words, and character trigrams, are hashed to.  The model holds one
+# number per label and column, so this also bounds its size.
+FEATURES = 1 << 13
+
+
 def category_model() -> Pipeline:
     """Description text to category label: words and character trigrams,
     counted, then multinomial naive Bayes."""
     words = RegexTokenizer(inputCol="description", outputCol="_words", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
     chars = RegexTokenizer(inputCol="description", outputCol="_chars", pattern="", toLowercase=True, minTokenLength=1)
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_trigrams")
-    word_counts = HashingTF(inputCol="_words", outputCol="_wv")
-    gram_counts = HashingTF(inputCol="_trigrams", outputCol="_gv")
+    word_counts = HashingTF(inputCol="_words", outputCol="_wv", numFeatures=FEATURES)
+    gram_counts = HashingTF(inputCol="_trigrams", outputCol="_gv", numFeatures=FEATURES)
     features = VectorAssembler(inputCols=["_wv", "_gv"], outputCol="features")
     bayes = NaiveBayes(featuresCol="features", labelCol="_y", predictionCol="_pred", smoothing=0.5)
     return Pipeline(stages=[words, chars, trigrams, word_counts, gram_counts, features, bayes])
@@ -97,7 +102,7 @@ def store_features(gold: DataFrame) -> DataFrame:
     Categories are numbered before pivoting, so names that differ only in
     case stay separate columns."""
     clean = gold.filter(~F.isnan("sale_dollars"))
-    per = clean.groupBy("store", "category_name").agg(F.sum(cents("sale_dollars")).alias("_c"))
+    per = clean.groupBy("store", "category_name").agg(F.try_sum(cents("sale_dollars")).alias("_c"))
     names = per.select("category_name").distinct()
     numbered = names.withColumn("_ci", F.row_number().over(Window.orderBy("category_name")) - 1)
     n_categories = numbered.count()
@@ -109,9 +114,9 @@ def store_features(gold: DataFrame) -> DataFrame:
         .na.fill(0)
     )
     totals = clean.groupBy("store").agg(
-        F.sum(cents("sale_dollars")).alias("_total"), F.count(F.lit(1)).alias("lines")
+        F.try_sum(cents("sale_dollars")).alias("_total"), F.count(F.lit(1)).alias("lines")
     )
-    shares = [(F.col(f"`{i}`") / F.col("_total")).alias(f"share_{i}") for i in range(n_categories)]
+    shares = [(F.col(f"`{i}`").cast("double") / F.col("_total")).alias(f"share_{i}") for i in range(n_categories)]
     return wide.join(totals, "store").select(
         "store", "lines", (F.col("_total") / 100.0).alias("revenue"),
         F.log1p(F.col("_total") / 100.0).alias("log_revenue"), *shares,

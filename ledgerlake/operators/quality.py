@@ -209,7 +209,7 @@ def returns_by_store(bronze: DataFrame) -> DataFrame:
     return typed.groupBy("store").agg(
         F.count(F.lit(1)).alias("return_lines"),
         F.sum(F.abs(F.col("sale_bottles").cast("long"))).alias("bottles_returned"),
-        (F.sum(F.abs(cents("sale_dollars"))) / 100.0).alias("dollars_returned"),
+        (F.try_sum(F.abs(cents("sale_dollars"))) / 100.0).alias("dollars_returned"),
     )
 
 

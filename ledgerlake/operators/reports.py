@@ -1,6 +1,6 @@
 """Dashboard reports over the gold sales table.
 
-Revenue and volume are summed as whole cents in 64-bit integers, so totals
+Revenue and volume are summed as whole cents in wide decimals, so totals
 are exact and do not depend on partitioning; NaN amounts are skipped.  An
 invoice is a distinct ``invoice_line_no``.  Groups keep a null key as their
 own group.
@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.casts import cents, sum_to_cent
+from ledgerlake.functions.casts import cents, dollars, sum_to_cent
 from ledgerlake.functions.period import period_end, period_start
 from ledgerlake.operators.ordering import with_positions
 
@@ -155,7 +155,7 @@ def store_rank_in_region(gold: DataFrame) -> DataFrame:
 
     Ties share a rank; a null revenue ranks after all others.  No region's
     stores gather in one task (see :func:`ranks_by_sort`)."""
-    return ranks_by_sort(gold.groupBy("Region", "store").agg(F.sum(cents("sale_dollars")).alias("_cents")))
+    return ranks_by_sort(gold.groupBy("Region", "store").agg(F.try_sum(cents("sale_dollars")).alias("_cents")))
 
 
 def ranks_by_sort(per_store: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def ranks_by_sort(per_store: DataFrame) -> DataFrame:
     return joined.select(
         "Region",
         "store",
-        (F.col("_cents") / 100.0).alias("revenue"),
+        dollars("_cents").alias("revenue"),
         (F.col("_tie_first") - F.col("_region_first") + 1).cast("int").alias("rank"),
         "region_stores",
     )
@@ -194,14 +194,14 @@ def store_category_mix(gold: DataFrame) -> DataFrame:
     per = (
         gold.filter(_not_nan_or_null("sale_dollars"))
         .groupBy("store", "category_name")
-        .agg(F.sum(cents("sale_dollars")).alias("_cents"))
+        .agg(F.try_sum(cents("sale_dollars")).alias("_cents"))
     )
-    store_total = F.sum("_cents").over(Window.partitionBy("store"))
+    store_total = F.try_sum("_cents").over(Window.partitionBy("store"))
     return per.select(
         "store",
         "category_name",
-        (F.col("_cents") / 100.0).alias("revenue"),
-        (F.col("_cents") / store_total).alias("share"),
+        dollars("_cents").alias("revenue"),
+        (F.col("_cents").cast("double") / store_total).alias("share"),
     )
 
 
@@ -291,7 +291,7 @@ def county_weekday_revenue(gold: DataFrame) -> DataFrame:
 
 
 def _daily_cents(gold: DataFrame) -> DataFrame:
-    return gold.groupBy("sale_date").agg(F.sum(cents("sale_dollars")).alias("_cents"))
+    return gold.groupBy("sale_date").agg(F.try_sum(cents("sale_dollars")).alias("_cents"))
 
 
 def cumulative_revenue_daily(gold: DataFrame) -> DataFrame:
@@ -303,8 +303,8 @@ def cumulative_revenue_daily(gold: DataFrame) -> DataFrame:
     daily = _daily_cents(gold)
     return daily.select(
         "sale_date",
-        (F.col("_cents") / 100.0).alias("revenue"),
-        (F.sum(F.coalesce("_cents", F.lit(0))).over(w) / 100.0).alias("cumulative_revenue"),
+        dollars("_cents").alias("revenue"),
+        (F.try_sum(F.coalesce("_cents", F.lit(0))).over(w) / 100.0).alias("cumulative_revenue"),
     )
 
 
@@ -317,8 +317,8 @@ def revenue_7day_moving_avg(gold: DataFrame) -> DataFrame:
     w = Window.orderBy("_day").rangeBetween(-6, 0)
     return daily.select(
         "sale_date",
-        (F.col("_cents") / 100.0).alias("revenue"),
-        (F.sum(F.coalesce("_cents", F.lit(0))).over(w) / 100.0 / 7.0).alias("avg_7d"),
+        dollars("_cents").alias("revenue"),
+        (F.try_sum(F.coalesce("_cents", F.lit(0))).over(w) / 100.0 / 7.0).alias("avg_7d"),
     )
 
 
@@ -329,14 +329,14 @@ def category_share_by_region(gold: DataFrame) -> DataFrame:
     per = (
         gold.filter(_not_nan_or_null("sale_dollars"))
         .groupBy("Region", "category_name")
-        .agg(F.sum(cents("sale_dollars")).alias("_cents"))
+        .agg(F.try_sum(cents("sale_dollars")).alias("_cents"))
     )
-    region_total = F.sum("_cents").over(Window.partitionBy("Region"))
+    region_total = F.try_sum("_cents").over(Window.partitionBy("Region"))
     return per.select(
         "Region",
         "category_name",
-        (F.col("_cents") / 100.0).alias("revenue"),
-        (F.col("_cents") / region_total).alias("share"),
+        dollars("_cents").alias("revenue"),
+        (F.col("_cents").cast("double") / region_total).alias("share"),
     )
 
 
@@ -372,7 +372,7 @@ def weekday_revenue_profile(gold: DataFrame) -> DataFrame:
     )
     return (
         daily.groupBy("weekday")
-        .agg((F.sum("_cents") / 100.0).alias("revenue"), F.count(F.lit(1)).alias("days"))
+        .agg((F.try_sum("_cents") / 100.0).alias("revenue"), F.count(F.lit(1)).alias("days"))
         .withColumn("avg_per_day", F.col("revenue") / F.col("days"))
     )
 

@@ -29,7 +29,7 @@ ROUNDED_AMOUNT_SQL = (
 # Exact sum of two-decimal amounts as whole cents, NaN skipped.
 SUM_TO_CENT_SQL = (
     "CAST(SUM(CASE WHEN isnan({c}) OR isinf({c}) THEN NULL "
-    "ELSE CAST(round({c} * 100) AS BIGINT) END) / 100.0 AS DOUBLE)"
+    "ELSE CAST(round({c} * 100) AS HUGEINT) END) / 100.0 AS DOUBLE)"
 )
 
 

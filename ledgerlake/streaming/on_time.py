@@ -26,7 +26,7 @@ from ledgerlake.streaming import sinks
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("sale_date", T.StringType()),
     T.StructField("lines", T.LongType()),
-    T.StructField("cents", T.LongType()),
+    T.StructField("cents", T.DecimalType(38, 0)),
     T.StructField("late_lines", T.LongType()),
 ])
 
@@ -41,7 +41,7 @@ def daily_partials(rows: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     on_time = ~F.col("_late")
     return clean.groupBy("sale_date").agg(
         F.count(F.when(on_time, 1)).alias("lines"),
-        F.sum(F.when(on_time, cents("sale_dollars"))).alias("cents"),
+        F.try_sum(F.when(on_time, cents("sale_dollars"))).alias("cents"),
         F.count(F.when(F.col("_late"), 1)).alias("late_lines"),
     )
 

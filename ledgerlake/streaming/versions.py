@@ -51,7 +51,7 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("sale_date", T.StringType()),
     T.StructField("lines", T.LongType()),
     T.StructField("amounts", T.LongType()),
-    T.StructField("cents", T.LongType()),
+    T.StructField("cents", T.DecimalType(38, 0)),
 ])
 
 
@@ -87,7 +87,7 @@ def daily_deltas(new_versions: DataFrame, old_versions: DataFrame) -> DataFrame:
     return signed.groupBy("sale_date").agg(
         F.sum("sign").cast("long").alias("lines"),
         F.sum(F.when(cents("sale_dollars").isNotNull(), F.col("sign"))).cast("long").alias("amounts"),
-        F.sum(F.col("sign") * cents("sale_dollars")).cast("long").alias("cents"),
+        F.try_sum(F.col("sign") * cents("sale_dollars")).cast("decimal(38,0)").alias("cents"),
     )
 
 

@@ -89,6 +89,5 @@ def test_store_rank_ties_and_nulls(spark):
     # Made-up gold rows: two stores tie, one store's only amount is NaN.
     rows = [("A", "s1", 10.0), ("A", "s2", 10.0), ("A", "s3", 5.0), ("A", "s4", float("nan")), (None, "s5", 1.0)]
     gold = spark.createDataFrame(rows, "Region string, store string, sale_dollars double")
-    for limit in (reports.RANK_IN_ONE_TASK_STORES, 0):
-        got = {r["store"]: (r["rank"], r["region_stores"]) for r in reports.store_rank_in_region(gold, limit).collect()}
-        assert got == {"s1": (1, 4), "s2": (1, 4), "s3": (3, 4), "s4": (4, 4), "s5": (1, 1)}
+    got = {r["store"]: (r["rank"], r["region_stores"]) for r in reports.store_rank_in_region(gold).collect()}
+    assert got == {"s1": (1, 4), "s2": (1, 4), "s3": (3, 4), "s4": (4, 4), "s5": (1, 1)}
