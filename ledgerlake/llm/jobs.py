@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, html_text, licenses, mixing, near_copies, neighbours, quality, repeated_text, token_files, url_rules
+from ledgerlake.llm import (
+    decontamination,
+    html_text,
+    languages,
+    licenses,
+    mixing,
+    near_copies,
+    neighbours,
+    quality,
+    ranking,
+    repeated_text,
+    token_files,
+    token_links,
+    url_rules,
+)
 from ledgerlake.llm.stored import stored
 from ledgerlake.plans.storage import scratch_path
 
@@ -106,3 +120,30 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document among links of similar 4-word n-gram sets."""
     docs = read_table(spark, data_dir, "documents").selectExpr("doc_id id", "text")
     return near_copies.link_near_copies(docs, size=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = languages.learn_profiles(docs.where(~held_out))
+    found = languages.add_languages(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id id", "text")
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id id", "text")
+    found = ranking.best_documents(docs, items, k=10)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id id", "text")
+    found = token_links.link_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
