@@ -4,7 +4,8 @@ Both tokenizers encode each text in full.  Where a token of both ends at the sam
 the text is cut into groups, and all tokens of the two sides in one group are linked.
 A shared end before tokens that start with a space, on both sides, is an anchor: it cuts
 the text into windows, mostly one word long, which are the same wherever the same token
-ids stand.  So each task aligns a window once and then looks it up by its ids.
+ids stand.  So the windows of a block of texts are told apart by their ids, and each is
+aligned once.
 
 How often two ids are linked is counted over all documents.  These counts are looked up
 in shares of bounded size, each of which goes over the linked ids of all documents once,
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -44,7 +44,6 @@ SPACE_MARK = "▁"
 
 ID_BITS = 20
 BLOCK_CHARS = 1 << 19
-KNOWN_WINDOWS = 1 << 19
 SHARE_PAIRS = 4_000_000
 
 DIGEST_COLUMNS = ["row", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
@@ -86,6 +85,45 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace(SPACE_MARK, " ").encode()
 
 
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1``, ... of each range, ``count`` of them."""
+    return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
+class Side(NamedTuple):
+    """Tokens of one tokenizer: ids, whether each is the last of its group, and where the
+    windows end."""
+
+    ids: np.ndarray
+    last: np.ndarray
+    ends: np.ndarray
+
+    def starts(self) -> np.ndarray:
+        return np.append(0, self.ends[:-1])
+
+    def names(self) -> np.ndarray:
+        """A hash of each window's ids and their order."""
+        start = self.starts()
+        place = np.arange(len(self.ids)) - np.repeat(start, self.ends - start)
+        return np.add.reduceat(mix((place << ID_BITS | self.ids).astype(np.uint64) + np.uint64(1)), start)
+
+    def take(self, windows: np.ndarray) -> Side:
+        start = self.starts()[windows]
+        size = self.ends[windows] - start
+        at = ranges(start, size)
+        return Side(self.ids[at], self.last[at], np.cumsum(size))
+
+
+class Windows(NamedTuple):
+    """Aligned windows: digest and number of groups of each, the id pairs of all links,
+    and where each window's pairs end."""
+
+    digests: list[bytes]
+    groups: np.ndarray
+    pairs: np.ndarray
+    pair_ends: np.ndarray
+
+
 class Aligner:
     """Encodes texts with both tokenizers and links the tokens.
 
@@ -99,14 +137,11 @@ class Aligner:
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.a = vocabulary(tokens)
         self.b = vocabulary([piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.vocab_size())])
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
-        self.digests: list[str] = []
-        self.groups: list[int] = []
-        self.pairs: list[np.ndarray] = []
-        self.times: list[np.ndarray] = []
+        # Ids as they stand in a digest: inside a group, and at the end of its side.
+        self.a_texts, self.b_texts = (
+            np.array([[f"{i},".encode() for i in range(len(side.tokens))], [f"{i}{end}".encode() for i in range(len(side.tokens))]], object)
+            for side, end in ((self.a, "|"), (self.b, ";"))
+        )
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of both tokenizers; none if one of them does not give the text back."""
@@ -117,102 +152,79 @@ class Aligner:
         same = b"".join([self.a.tokens[i] for i in a]) == whole == b"".join([self.b.tokens[i] for i in b])
         return (a, b) if same else ([], [])
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """Number of an aligned window."""
-        number = self.known.get((a, b))
-        if number is None:
-            number = self.known[a, b] = len(self.known)
-            ends_a, ends_b = np.cumsum(self.a.length[list(a)]), np.cumsum(self.b.length[list(b)])
-            _, cut_a, cut_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-            links: Counter[int] = Counter()
-            digest, last_a, last_b = [], 0, 0
-            for to_a, to_b in zip((cut_a + 1).tolist(), (cut_b + 1).tolist()):
-                group_a, group_b = a[last_a:to_a], b[last_b:to_b]
-                digest.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-                times_b = Counter(group_b).items()
-                for x, times in Counter(group_a).items():
-                    for y, more in times_b:
-                        links[x << ID_BITS | y] += times * more
-                last_a, last_b = to_a, to_b
-            self.digests.append(";".join(digest))
-            self.groups.append(len(digest))
-            self.pairs.append(np.fromiter(links.keys(), np.int64, len(links)))
-            self.times.append(np.fromiter(links.values(), np.int64, len(links)))
-        return number
-
-    def cut(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the windows of some texts end, counted in tokens of each side.
-
-        ``ends_a`` and ``ends_b`` say where the texts end."""
+    def cut(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[Side, Side]:
+        """Where groups and windows of some texts end; ``ends_a`` and ``ends_b`` say where
+        the texts do."""
         at_a, at_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
         token_ends = np.zeros((2, at_a[-1] + 1), bool)
         token_ends[0, at_a] = token_ends[1, at_b] = True
         shared = token_ends.all(0)
-        last_a, last_b = np.flatnonzero(shared[at_a]) + 1, np.flatnonzero(shared[at_b]) + 1
+        group_a, group_b = shared[at_a], shared[at_b]
+        last_a, last_b = np.flatnonzero(group_a) + 1, np.flatnonzero(group_b) + 1
         anchor = np.append(self.a.spaced[a], True)[last_a] & np.append(self.b.spaced[b], True)[last_b]
         anchor |= np.isin(last_a, ends_a) & np.isin(last_b, ends_b)
-        return last_a[anchor], last_b[anchor]
+        return Side(a, group_a, last_a[anchor]), Side(b, group_b, last_b[anchor])
+
+    def align_windows(self, a: Side, b: Side) -> Windows:
+        """Align windows that follow each other."""
+        ends = np.stack([a.ends, b.ends])
+        # Number of the group of each token; both sides have the same groups.
+        group_a, group_b = (np.cumsum(side.last) - side.last for side in (a, b))
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        before_a, before_b = np.cumsum(in_a), np.cumsum(in_b) - in_b
+        texts = np.empty(len(a.ids) + len(b.ids), object)
+        texts[np.arange(len(a.ids)) + before_b[group_a]] = self.a_texts[a.last.astype(int), a.ids]
+        texts[np.arange(len(b.ids)) + before_a[group_b]] = self.b_texts[b.last.astype(int), b.ids]
+        texts, limits = texts.tolist(), [0, *ends.sum(0).tolist()]
+        digests = [b"".join(texts[i:j]) for i, j in zip(limits, limits[1:])]
+        # Each token of one side meets all tokens of its group on the other side.
+        met = in_b[group_a]
+        pairs = np.repeat(a.ids, met) << ID_BITS | b.ids[ranges(before_b[group_a], met)]
+        return Windows(digests, np.diff(np.cumsum(a.last)[a.ends - 1], prepend=0), pairs, np.cumsum(met)[a.ends - 1])
 
     def align(self, texts: list[str | None]) -> dict[str, list]:
         """Token, group and link numbers of each text, the digest of its groups, and its
         linked id pairs with their numbers of links."""
         coded = [self.encode(text) for text in texts]
         count_a, count_b = (np.array([len(c[side]) for c in coded]) for side in (0, 1))
-        result = {"n_a": count_a, "n_b": count_b, "n_groups": np.zeros(len(texts), np.int64), "n_links": np.zeros(len(texts), np.int64)}
-        none = np.empty(0, np.int64)
-        result |= {"groups_sha256": [""] * len(texts), "pairs": [none] * len(texts), "times": [none] * len(texts)}
+        none = np.zeros(len(texts), np.int64)
         if not count_a.any():
-            return result
+            empty = [none[:0]] * len(texts)
+            return {"n_a": none, "n_b": none, "n_groups": none, "n_links": none, "groups_sha256": [""] * len(texts), "pairs": empty, "times": empty}
         a, b = (np.concatenate([np.array(c[side], np.int64) for c in coded]) for side in (0, 1))
-        ends_a, ends_b = np.cumsum(count_a), np.cumsum(count_b)
-        cut_a, cut_b = self.cut(a, b, ends_a, ends_b)
-        start_a, start_b = np.append(0, cut_a[:-1]), np.append(0, cut_b[:-1])
-        # Equal windows are found by hash first, so that each is looked up once.
-        names = sum_hash(a, start_a, cut_a) ^ mix(sum_hash(b, start_b, cut_b))
-        _, sample, which = np.unique(names, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WINDOWS:
-            self.forget()
-        spans = zip(*(part[sample].tolist() for part in (start_a, cut_a, start_b, cut_b)))
-        numbers = [self.window(tuple(a[i:j].tolist()), tuple(b[k:m].tolist())) for i, j, k, m in spans]
-        # Every text is a run of windows.
-        row = np.searchsorted(ends_a, start_a, side="right")
-        result["n_groups"] = np.bincount(row, np.array([self.groups[n] for n in numbers])[which], len(texts)).astype(np.int64)
-        digests = [self.digests[n] for n in numbers]
-        limits = np.searchsorted(row, np.arange(len(texts) + 1))
-        which_list = which.tolist()
-        for i in np.flatnonzero(count_a).tolist():
-            whole = ";".join([digests[w] for w in which_list[limits[i] : limits[i + 1]]])
-            result["groups_sha256"][i] = hashlib.sha256(whole.encode()).hexdigest()
-        # The pairs of each text: those of its windows, each as often as the window.
+        ends_a = np.cumsum(count_a)
+        a, b = self.cut(a, b, ends_a, np.cumsum(count_b))
+        # Windows of the same ids are aligned once.
+        _, sample, which = np.unique(a.names() ^ mix(b.names()), return_index=True, return_inverse=True)
+        windows = self.align_windows(a.take(sample), b.take(sample))
+        row = np.searchsorted(ends_a, a.starts(), side="right")
+        limits = np.searchsorted(row, np.arange(len(texts) + 1)).tolist()
+        names, digests = which.tolist(), []
+        for i, j in zip(limits, limits[1:]):
+            whole = b"".join([windows.digests[w] for w in names[i:j]])
+            digests.append(hashlib.sha256(whole[:-1]).hexdigest() if whole else "")
+        # The pairs of a text are those of its windows, each as often as the window.
         cells, often = np.unique(row * len(sample) + which, return_counts=True)
-        row, which = np.divmod(cells, len(sample))
-        pairs, times = [self.pairs[n] for n in numbers], [self.times[n] for n in numbers]
-        size = np.array([len(p) for p in pairs])
-        first = np.cumsum(size) - size
-        count = size[which]
-        at = np.repeat(first[which] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        key = np.repeat(row, count) << 2 * ID_BITS | np.concatenate(pairs)[at]
-        links = np.concatenate(times)[at] * np.repeat(often, count)
-        order = np.argsort(key, kind="stable")
-        key, links = key[order], links[order]
+        rows, kinds = np.divmod(cells, len(sample))
+        first = np.append(0, windows.pair_ends[:-1])
+        size = windows.pair_ends - first
+        key = np.repeat(rows, size[kinds]) << 2 * ID_BITS | windows.pairs[ranges(first[kinds], size[kinds])]
+        order = np.argsort(key)
+        key, links = key[order], np.repeat(often, size[kinds])[order]
         new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         key, links = key[new], np.add.reduceat(links, new)
         cuts = np.searchsorted(key >> 2 * ID_BITS, np.arange(1, len(texts)))
-        result["pairs"] = np.split(key & ((1 << 2 * ID_BITS) - 1), cuts)
-        result["times"] = np.split(links, cuts)
-        result["n_links"] = np.array([part.sum() for part in result["times"]])
-        return result
-
-
-def sum_hash(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each run of ids that depends on their order."""
-    place = np.arange(len(ids)) - np.repeat(start, end - start)
-    return np.add.reduceat(mix((place << ID_BITS | ids).astype(np.uint64) + np.uint64(1)), start)
+        times = np.split(links, cuts)
+        return {
+            "n_a": count_a, "n_b": count_b, "n_groups": np.bincount(row, windows.groups[which], len(texts)).astype(np.int64),
+            "n_links": np.array([part.sum() for part in times]), "groups_sha256": digests,
+            "pairs": np.split(key & ((1 << 2 * ID_BITS) - 1), cuts), "times": times,
+        }
 
 
 @lru_cache(1)
 def aligner(byte_file: str, piece_file: str) -> Aligner:
-    """The aligner of this Python worker, which keeps its windows between tasks."""
+    """The aligner of this Python worker; its vocabularies are loaded once."""
     return Aligner(byte_file, piece_file)
 
 
