@@ -27,6 +27,9 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# A day written month first.
+MONTH_FIRST_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+
 # Whole cents of one amount.
 CENTS = "decimal(34,0)"
 
@@ -51,6 +54,14 @@ def parse_day(c: Column | str) -> Column:
     return F.when(prefix.rlike(ISO_DAY_TEXT), prefix.try_cast("date"))
 
 
+def iso_day_text(c: Column | str) -> Column:
+    """A date text whose first ten characters are written month first, as
+    ``yyyy-MM-dd``; any other text as it is."""
+    text = _col(c)
+    day = date_prefix(text)
+    return F.when(day.rlike(MONTH_FIRST_TEXT), F.regexp_replace(day, MONTH_FIRST_TEXT, "$3-$1-$2")).otherwise(text)
+
+
 def format_day(c: Column | str) -> Column:
     """A date written back as ``yyyy-MM-dd`` text (a plain cast, with no
     detour through a timestamp in the session time zone)."""

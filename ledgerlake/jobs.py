@@ -18,8 +18,22 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import casts, period
 from ledgerlake.functions.period import as_date
-from ledgerlake.operators import approx, baskets, models, ordering, quality, reports, store_versions, transforms
-from ledgerlake.plans import api_refresh, layers, refresh, sql_access, storage
+from ledgerlake.operators import (
+    approx,
+    baskets,
+    models,
+    near_text,
+    ordering,
+    quality,
+    reconciliation,
+    reorders,
+    repairs,
+    reports,
+    spans,
+    store_versions,
+    transforms,
+)
+from ledgerlake.plans import api_refresh, incremental, layers, refresh, sql_access, star, statements, storage
 from ledgerlake.sources import api_pages, files, schemas, tables
 from ledgerlake.streaming import landing as stream_landing
 from ledgerlake.streaming import on_time as stream_on_time
@@ -308,6 +322,32 @@ def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.top_items_by_revenue(silver(spark, data_dir))
 
 
+def recovered_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Sales that the refresh drops only because a value is badly written or a label missing."""
+    return repairs.recovered_sales(tables.raw_invoice_lines(spark, data_dir), run_date(spark, as_of))
+
+
+def reorder_due(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Items that each store orders regularly, how often, and whether an order is overdue."""
+    return reorders.reorder_due(clean_history(spark, data_dir), run_date(spark, as_of))
+
+
+def item_catalog_doubles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of item numbers that seem to be one product."""
+    usual = repairs.usual_labels(tables.raw_invoice_lines(spark, data_dir), "itemno", ["im_desc", "bottle_volume_ml"])
+    return near_text.catalog_doubles(usual.toDF("itemno", "description", "size"))
+
+
+def distinct_counts_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact numbers of stores, items and invoice lines for every span of whole months,
+    from a stored summary of the days."""
+    pairs = fresh_store(spark).write(storage.GOLD, "value_days", spans.day_pairs(clean_history(spark, data_dir)))
+    counts = spans.distinct_in_spans(spans.by_month(pairs), spans.month_spans(pairs))
+    return counts.select(
+        F.col("first_day").alias("from_month"), F.trunc("last_day", "month").alias("to_month"), *spans.COUNTED
+    )
+
+
 # Approximate reports -------------------------------------------------------------
 
 def approx_invoices_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,8 +397,9 @@ def sorted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_extract(spark: SparkSession, data_dir: str, n: int = EXTRACT_ROW_CAP) -> DataFrame:
-    """The first ``n`` rows of the sorted extract."""
-    return sorted_extract(spark, data_dir).filter(F.col("row_no") <= n)
+    """The first ``n`` rows of the sorted extract; later days are not sorted."""
+    rows = ordering.up_to_row(bronze(spark, data_dir), casts.date_prefix("date"), n)
+    return ordering.with_positions(rows, transforms.bronze_order_keys()).filter(F.col("row_no") <= n)
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,6 +412,12 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Landing time from which lines count as new arrivals in the incremental refresh.
+ARRIVALS_FROM = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+STATEMENT_MONTH = "2026-05"
+
+
 # Stored layers and refresh runs -------------------------------------------------
 
 def fresh_store(spark: SparkSession) -> storage.LayerStore:
@@ -388,6 +435,43 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, as_of=None, arrivals_from: dt.datetime = ARRIVALS_FROM) -> DataFrame:
+    """Store gold of the lines landed before ``arrivals_from``, then add the later ones;
+    returns how the figures of the touched days changed."""
+    gold_table = incremental.gold_by_day(fresh_store(spark))
+    raw, lookup = tables.raw_invoice_lines(spark, data_dir), tables.county_regions(spark, data_dir)
+    day = run_date(spark, as_of)
+    incremental.take_arrivals(gold_table, raw, lookup, day, until=arrivals_from)
+    return incremental.take_arrivals(gold_table, raw, lookup, day)
+
+
+def manual_lines_into_gold(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The stored gold table with the invoice lines keyed by hand beside the landed ones."""
+    rows = layers.gold_with_manual_lines(
+        tables.raw_invoice_lines(spark, data_dir),
+        tables.manual_invoice_lines(spark, data_dir),
+        tables.county_regions(spark, data_dir),
+        run_date(spark, as_of),
+    )
+    return fresh_store(spark).write(storage.GOLD, storage.GOLD_TABLE, rows)
+
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales stored as facts with store, item and day dimensions, and joined again."""
+    store = fresh_store(spark)
+    star.write_star(store, silver(spark, data_dir), store_history(spark, data_dir), regions(spark, data_dir))
+    return star.read_star(store)
+
+
+def store_statement(spark: SparkSession, data_dir: str, month: str = STATEMENT_MONTH, store: str | None = None) -> DataFrame:
+    """What a store (by default the one with the most lines) bought and returned on each
+    day of a month, with its balance."""
+    latest = quality.latest_versions(tables.raw_invoice_lines(spark, data_dir))
+    amounts = quality.typed_lines(latest).where("sale_dollars is not null and not isnan(sale_dollars)")
+    lines = statements.lay_out_by_store(fresh_store(spark), amounts)
+    return statements.store_statement(lines, store or statements.busiest_store(lines, month), month)
+
+
 def rolling_refresh_next_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Refresh a month before the run date, then on the run date, on the same
     tables; per run, the months its gold table holds."""
@@ -512,6 +596,12 @@ def merge_api_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of complete API extracts that never landed, or landed with other values."""
+    landed = quality.latest_versions(tables.raw_invoice_lines(spark, data_dir))
+    return reconciliation.reconcile(api_refresh.newest_extracted(tables.api_pages(spark, data_dir)), landed)
+
+
 # Streams -------------------------------------------------------------------------------
 #
 # Each job reads a landed table as a file stream, runs the streaming query

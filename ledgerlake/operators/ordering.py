@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.storage import materialize
 
 
+def up_to_row(df: DataFrame, group: Column, n: int) -> DataFrame:
+    """The rows that can be among the first ``n`` in an order that starts with ``group``.
+
+    Rows are counted per group first; those of groups after the one in which row ``n``
+    lies are left out, so they needn't be sorted.  Null groups come first."""
+    counts = df.groupBy(group.alias("_group")).agg(F.count("*").alias("_rows"))
+    so_far = F.sum("_rows").over(Window.orderBy(F.col("_group").asc_nulls_first()))
+    # Groups are few, such as the days of a period.
+    last = counts.withColumn("_so_far", so_far).where(F.col("_so_far") >= n).orderBy("_so_far").first()
+    return df if last is None else df.where(group.isNull() | (group <= F.lit(last["_group"])))
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """``df`` with a 1-based position column following ``order``.
 

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.casts import iso_day_text
 from ledgerlake.operators import transforms as T
 from ledgerlake.sources.schemas import (
     BRONZE_COLUMNS,
@@ -66,6 +67,21 @@ def gold_from_raw(raw: DataFrame, regions: DataFrame, as_of: dt.date | str) -> D
     return gold_sales(silver_sales(bronze_sales(raw, as_of)), silver_regions(regions))
 
 
+def manual_lines(keyed: DataFrame) -> DataFrame:
+    """Lines keyed by hand in the form of landed ones: repeats once, numbers and counties
+    in upper case, days as ``yyyy-MM-dd`` and amounts without a leading ``$``."""
+    return keyed.distinct().withColumns({
+        "invoice_line_no": F.upper("invoice_line_no"), "county": F.upper("county"),
+        "date": iso_day_text("date"), "sale_dollars": F.regexp_replace("sale_dollars", r"^\$", ""),
+    })
+
+
+def gold_with_manual_lines(raw: DataFrame, keyed: DataFrame, regions: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Gold of the landed lines and of those keyed by hand, told apart by ``origin``."""
+    landed = gold_from_raw(raw, regions, as_of).withColumn("origin", F.lit("api"))
+    return landed.unionByName(gold_from_raw(manual_lines(keyed), regions, as_of).withColumn("origin", F.lit("manual")))
+
+
 def reject_reason(typed: DataFrame) -> DataFrame:
     """Typed lines with the first silver rule each one breaks, or null.
 

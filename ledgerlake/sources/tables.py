@@ -14,6 +14,7 @@ from ledgerlake.sources.schemas import RAW_SCHEMA
 RAW_INVOICE_LINES = "raw_invoice_lines"
 API_PAGES = "api_pages"
 COUNTY_REGIONS = "county_regions"
+MANUAL_INVOICE_LINES = "manual_invoice_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +33,11 @@ def raw_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_INVOICE_LINES))
 
 
+def manual_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines keyed by hand, in the columns of the landed records."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, MANUAL_INVOICE_LINES))
+
+
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw responses of the paged sales API, one row per page fetch."""
     return read_table(spark, data_dir, API_PAGES)

@@ -73,7 +73,7 @@ def duck_connection(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("raw_invoice_lines", "api_pages", "county_regions"):
+    for name in ("raw_invoice_lines", "manual_invoice_lines", "api_pages", "county_regions"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
