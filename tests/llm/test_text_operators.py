@@ -201,3 +201,34 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (got[key]["start"], got[key]["n_tokens"], zlib.crc32(got[key]["tokens"])) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
+
+
+def test_near_copies_around_the_threshold(spark, monkeypatch):
+    """A large group of made-up texts, most of whose pairs are just too different."""
+    r = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(f"x{r.random()}" if r.random() < k % 9 / 200 else w for w in base) for k in range(260)]
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(117)} for t in texts]
+    component = list(range(len(texts)))
+    links = 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                links += 1
+                old, new = sorted((component[i], component[j]), reverse=True)
+                component = [new if c == old else c for c in component]
+    assert links < len(texts) ** 2 / 5 and 10 < len(set(component)) < 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    for block in (near_copies.BLOCK_ROWS, 50):
+        monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
+        found = {row["id"]: row["component_id"] for row in near_copies.link_near_copies(docs, 4, 85).collect()}
+        assert [found[i] for i in range(len(texts))] == component
+
+
+def test_one_near_copy_stays_with_its_columns(spark):
+    # Made-up rows whose column names are those that the operator uses itself.
+    text = "one two three four five six seven"
+    rows = [(1, text, "a", 5, 1), (2, text.upper(), "b", 6, 2), (None, text, "c", 7, 3), (None, None, "d", 8, 4), (None, "", "e", 9, 5), (3, "other words here", "f", 10, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, id long, _key long")
+    assert sorted(map(str, near_copies.keep_one_each(docs).collect())) == sorted(map(str, spark.createDataFrame([rows[i] for i in (0, 3, 4, 5)], docs.schema).collect()))
+    assert near_copies.keep_one_each(docs.limit(0)).count() == 0
