@@ -8,10 +8,11 @@ to verify the number of edits.  No passage within its edit budget is missed.
 
 Texts are compared as UTF-8, in lower case and with runs of white space as one
 space.  The budget is one edit in ``CHARS_PER_EDIT`` characters, fewer where the
-bound would vanish.
+bound would vanish.  Q-grams of one or two signs in turn, such as the blanks of
+fill-in questions, say nothing about a passage and are not counted on either side.
 
 Defined results for unusual rows: null, empty and shorter texts hold no passage;
-passages under ``Q`` bytes name nothing and are left out; each occurrence is
+passages without a counted q-gram name nothing and are left out; each occurrence is
 returned, for each repeated row; repeated passages share their smallest id; an
 empty table gives an empty result.
 """
@@ -71,25 +72,33 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(32))
 
 
+def telling(data: np.ndarray) -> np.ndarray:
+    """Which q-grams are more than one or two signs in turn."""
+    changes = np.cumsum(np.r_[0, data[2:] != data[:-2]])
+    return changes[Q - 2 :] > changes[: len(changes) - Q + 2]
+
+
 def build_index(items: list[tuple[int, str]]) -> Index:
     """Index of benchmark passages (id, text)."""
     texts: dict[bytes, int] = {}
     for key, text in sorted(items):
         text = pc.utf8_lower(text.strip()).as_py()
         data = folded(np.frombuffer(text.encode(), np.uint8))[0].tobytes()
-        if len(data) >= Q:
+        if len(data) >= Q and telling(np.frombuffer(data, np.uint8)).any():
             texts.setdefault(data, key)
     arrays = [np.frombuffer(text, np.uint8) for text in texts]
     length = np.array([len(text) for text in arrays], np.int64)
-    edits = np.minimum(length // CHARS_PER_EDIT, (length - Q) // Q)
-    hashes = [gram_hashes(text) for text in arrays]
-    item = np.repeat(np.arange(len(arrays)), [len(h) for h in hashes])
-    place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.empty(0, np.int64)])
+    places = [np.flatnonzero(telling(text)) for text in arrays]
+    grams = np.array([len(p) for p in places], np.int64)
+    edits = np.minimum(length // CHARS_PER_EDIT, (grams - 1) // Q)
+    hashes = [gram_hashes(text)[p] for text, p in zip(arrays, places)]
+    item = np.repeat(np.arange(len(arrays)), grams)
+    place = np.concatenate(places or [np.empty(0, np.int64)])
     hashes = np.concatenate(hashes or [np.empty(0, np.uint64)])
     order = np.argsort(hashes, kind="stable")
     prefixes = np.zeros(1 << FILTER_BITS, bool)
     prefixes[hashes >> np.uint64(64 - FILTER_BITS)] = True
-    return Index(list(texts.values()), arrays, edits, length + 1 - Q - edits * Q, hashes[order], item[order], place[order], prefixes)
+    return Index(list(texts.values()), arrays, edits, grams - edits * Q, hashes[order], item[order], place[order], prefixes)
 
 
 def fewest_edits(text: np.ndarray, item: np.ndarray, low: int, high: int) -> int:

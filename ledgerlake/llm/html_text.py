@@ -1,9 +1,9 @@
 """Extract the main text of web pages by comparing pages of the same host.
 
 A page is cut into text lines, one per block element.  Pages are sorted by host
-and URL path, and each is paired with the neighbour whose path shares more with
-its own; such pages mostly come from one template.  Their lines are aligned by
-longest common subsequence, and the lines that both share are deleted as template.
+and URL path, and each is paired with its neighbours there; such pages mostly come
+from one template.  Their lines are aligned by longest common subsequence, and the
+lines that a page shares with the neighbours on both sides are deleted as template.
 Neighbours that share three quarters of their text are copies of one page, such as
 its print view, and tell nothing about the template; they are passed over.
 
@@ -69,6 +69,7 @@ ENDS = {
     "dd": (frozenset(("dt", "dd")), LISTS),
     "tr": (frozenset(("tr", "td", "th", "caption")), frozenset(("table",))),
 }
+LABELS = frozenset(("class", "id", "role"))
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle sponsor sponsored "
     "promo promotion banner sidebar widget-area menu main-menu nav-menu nav navbar navigation main-nav main-navigation "
@@ -78,8 +79,8 @@ OUTSIDE_NAMES = frozenset(
     "share-buttons social social-links social-share related related-articles related-posts popup modal pagination pager "
     "search search-form contentinfo complementary alert".split()
 )
-LABELS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none")
 
 
 class Page(NamedTuple):
@@ -101,12 +102,14 @@ def stands_outside(name: str, attributes: str, in_article: bool, in_form: bool)
         return True
     if not attributes or name in MAIN or name in ("html", "body"):
         return False
-    for kind, *value in LABELS.findall(attributes):
-        if kind.lower() == "id" and (in_article or name in HEADINGS):
-            continue
-        if not OUTSIDE_NAMES.isdisjoint("".join(value).lower().replace("_", "-").split()):
+    for kind, *value in ATTRIBUTE.findall(attributes.lower()):
+        text = "".join(value)
+        if kind == "hidden" or (kind == "aria-hidden" and text.strip() == "true") or (kind == "style" and NOT_SHOWN.search(text)):
             return True
-    return bool(HIDDEN.search(attributes))
+        if kind in LABELS and not (kind == "id" and (in_article or name in HEADINGS)):
+            if not OUTSIDE_NAMES.isdisjoint(text.replace("_", "-").split()):
+                return True
+    return False
 
 
 class Aside:
@@ -262,11 +265,6 @@ def shared_lines(lines: list[str], other: list[str]) -> list[bool]:
     return shared
 
 
-def common_length(a: str, b: str) -> int:
-    """Length of the common beginning."""
-    return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-
-
 def are_copies(page: Page, other: Page) -> bool:
     """Whether three quarters of the shorter page's text are lines of both."""
     if page.lines == other.lines:
@@ -276,15 +274,15 @@ def are_copies(page: Page, other: Page) -> bool:
 
 
 def main_text(page: Page, neighbours: list[Page]) -> str:
-    """The page's lines without those outside its article that its nearest
-    neighbour shares.  Copies of the page don't count as neighbours."""
+    """The page's lines without those outside its article that all its neighbours
+    share; a sentence that only one of them quotes stays.  Copies of the page don't
+    count as neighbours."""
     keep = [True] * len(page.lines)
     if not all(page.in_article):
         near = [n for n in neighbours if n.host == page.host and not are_copies(page, n)]
         if near:
-            other = max(near, key=lambda n: common_length(n.path, page.path))
-            shared = shared_lines(page.lines, other.lines)
-            keep = [protected or not x for protected, x in zip(page.in_article, shared)]
+            shared = zip(*[shared_lines(page.lines, other.lines) for other in near])
+            keep = [protected or not all(x) for protected, x in zip(page.in_article, shared)]
     return "\n".join(line for line, kept in zip(page.lines, keep) if kept)
 
 

@@ -202,9 +202,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, settings: Settings =
             unit_vectors = stored_vectors / lengths[:, None]
             for name, vector in zip(names, asked_vectors):
                 rough = unit_vectors @ vector
-                # Some more than k + 1, so that rounding can't lose a tie.
-                best = np.argpartition(-rough, min(k + 8, len(rough) - 1))[: k + 9]
-                score = (stored_vectors[best] * vector).sum(1) / (lengths[best] * np.sqrt((vector**2).sum()))
+                # All that rounding can't tell from the last of the best; ties go to small ids.
+                length = np.sqrt((vector**2).sum())
+                last = -np.partition(-rough, min(k, len(rough) - 1))[min(k, len(rough) - 1)]
+                best = np.flatnonzero(rough >= last - 1e-12 * length)
+                score = (stored_vectors[best] * vector).sum(1) / (lengths[best] * length)
+                order = np.lexsort((entries[best], -score))[: k + 1]
+                best, score = best[order], score[order]
                 found["query"] += [name] * len(best)
                 found["entry"] += entries[best].tolist()
                 found["score"] += score.tolist()
@@ -217,7 +221,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, settings: Settings =
         .distinct()
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "entry")
-    pairs = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 9)
+    pairs = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     pairs = pairs.join(distinct.select("entry", "ids"), "entry").select(F.col("query").alias("entry"), "score", F.explode("ids").alias("id"))
     # Equal queries share an entry: keep its best k + 1 rows, then leave out each query's own.
     best = Window.partitionBy("entry").orderBy(F.desc("score"), "id")
