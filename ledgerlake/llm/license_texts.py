@@ -19,7 +19,8 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "unlicense-opening": "this is free and unencumbered software released into the public domain",
+    "spdx": "spdx license identifier",
     "gpl-work": "this work is licensed under the gnu general public license version #",
     "gpl-reference": "licensed under the gnu general public license version #",
     "lgpl-reference": "licensed under the gnu lesser general public license version #",
@@ -32,8 +33,26 @@ SENTENCES = {
     "cc-zero": "licensed under cc# #",
 }
 
-# Licence and the sentences that state it, in order.
+# Endings of sentences that begin with a name, which may hold a full stop itself.
+SENTENCE_ENDINGS = {
+    "bsd-names": (
+        " may be used to endorse or promote products derived from this software without specific prior written permission",
+        " may not be used to endorse or promote products derived from this software without specific prior written permission",
+    ),
+}
+
+# Licences by their short names; # stands for a number.
+SHORT_NAMES = {
+    "mit": "MIT", "isc": "ISC", "unlicense": "Unlicense", "apache #": "Apache", "bsd # clause": "BSD-#-Clause", "mpl #": "MPL",
+    "cc# #": "CC0", "cc by #": "CC-BY", "cc by sa #": "CC-BY-SA", "cc by nc #": "CC-BY-NC", "cc by nd #": "CC-BY-ND",
+    "cc by nc sa #": "CC-BY-NC-SA", "cc by nc nd #": "CC-BY-NC-ND",
+    **{f"{name.lower()} #{ending}": name for name in ("GPL", "LGPL", "AGPL", "GFDL") for ending in ("", " only", " or later")},
+}
+
+# Licence and the sentences that state it, in order.  A # takes the number that is named.
 RULES = (
+    *((license_name, ("spdx", short)) for short, license_name in SHORT_NAMES.items()),
+    ("Unlicense", ("unlicense-opening",)),
     ("Apache", ("apache-reference", "apache-use", "apache-copy", "apache-as-is", "apache-limits")),
     ("Apache", ("apache-reference",)),
     ("MIT", ("mit-grant", "mit-notice")),
@@ -99,12 +118,18 @@ CC_LICENSES = {
     "CC-BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs", "Attribution-Noncommercial-No Derivative Works"),
 }
 CC_STATEMENTS = tuple(
-    f"This work is licensed under {article} Creative Commons {{}} 4.0 {edition}License."
+    f"{subject} under {article} Creative Commons {{}} 4.0 {edition}License."
+    for subject in ("This work is licensed", "Text is available", "Content is available")
     for article in ("a", "the") for edition in ("International ", "Unported ", "Generic ", "")
 )
 
+GFDL_NOTICE = """Permission is granted to copy, distribute and/or modify this document
+under the terms of the GNU Free Documentation License, Version 1.3
+or any later version published by the Free Software Foundation;"""
+
 # Licence and the text of a notice that states it.
 NOTICES = (
+    ("GFDL", GFDL_NOTICE),
     ("Apache", APACHE_NOTICE),
     ("Apache", APACHE_OPENING),
     ("MPL", MPL_NOTICE),
@@ -124,4 +149,4 @@ NOTICES = (
 )
 
 # Every statement above has one of these, so other texts need no closer look.
-SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribut|cc0"
+SIGNAL_WORDS = r"(?i)licen[sc]e|permission|redistribut|cc0|unencumbered"

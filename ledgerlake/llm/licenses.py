@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.license_texts import NOTICES, RULES, SENTENCES, SIGNAL_WORDS
+from ledgerlake.llm.license_texts import NOTICES, RULES, SENTENCE_ENDINGS, SENTENCES, SHORT_NAMES, SIGNAL_WORDS
 
 SENTENCE_END = re.compile(r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\s*(?:[*#-]|\d+\.)\s)")
 COMMENT_SIGNS = re.compile(r"^[ \t]*(?:/\*+|\*+/|<!--|//+!?|\*+|#+|--+|;+|%+|\"+|'+|(?:dnl|rem)\b)|(?:\*+/|-->)[ \t]*$", re.IGNORECASE | re.MULTILINE)
@@ -35,7 +35,7 @@ def normalize(sentence: str) -> str:
 
 def notice_rules() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
     """Identifier of each known sentence, and all rules, notices included."""
-    identifiers = {sentence: name for name, sentence in SENTENCES.items()}
+    identifiers = {sentence: name for name, sentence in SENTENCES.items()} | {name: name for name in SHORT_NAMES}
     rules = list(RULES)
     for license_name, notice in NOTICES:
         sentences = [normalize(part) for part in SENTENCE_END.split(notice)]
@@ -49,6 +49,12 @@ IDENTIFIERS, ALL_RULES = notice_rules()
 LONGEST = max(len(sentence.split()) for sentence in IDENTIFIERS)
 
 
+def identify(sentence: str) -> str | None:
+    """Identifier of a normalised sentence, if it is known."""
+    endings = (name for name, known in SENTENCE_ENDINGS.items() if sentence.endswith(known))
+    return IDENTIFIERS.get(sentence) or next(endings, None)
+
+
 def sentence_spans(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each sentence."""
     start = 0
@@ -84,7 +90,7 @@ def known_sentences(text: str) -> list[tuple[str, int, str | None]]:
     for view in dict.fromkeys((text, plain)):
         for start, end in sentence_spans(view):
             for offset, part in sentence_parts(view[start:end]):
-                if name := IDENTIFIERS.get(normalize(part)):
+                if name := identify(normalize(part)):
                     # Both views have the same places, but for signs before the first word.
                     place = start + offset + re.search(r"\w", part).start()
                     numbers = NUMBER.findall(part)
@@ -103,6 +109,8 @@ def match_rules(found: list[tuple[str, int, str | None]]) -> Iterator[tuple[str,
             continue
         license_name, sentences = max(fitting, key=lambda rule: len(rule[1]))
         version = next((number for _, _, number in found[at : at + len(sentences)] if number), None)
+        if "#" in license_name:
+            license_name, version = license_name.replace("#", version), None
         yield license_name, version, found[at][1], len(sentences)
         at += len(sentences)
 

@@ -82,3 +82,32 @@ def test_vectors_of_one_direction(spark):
         want = np.lexsort((np.arange(100), -score))[:5]
         got = sorted((r["rank"], r["id"], r["score"]) for r in found if r["query_id"] == query)
         assert got == [(rank, i, score[i]) for rank, i in enumerate(want.tolist(), 1)]
+
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+ 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+
+def test_licences_with_names_and_short_forms():
+    from ledgerlake.llm import licenses
+
+    ending = "endorse or promote products derived from this software without specific prior written permission."
+    cases = {
+        BSD: ("BSD-2-Clause", None),
+        BSD + f" 3. Neither the name of Example Inc. nor the names of its contributors may be used to {ending}": ("BSD-3-Clause", None),
+        BSD + f" 3. The name of the author may not be used to {ending}": ("BSD-3-Clause", None),
+        "// SPDX-License-Identifier: MIT\nint main() {}": ("MIT", None),
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ("Apache", "2.0"),
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": ("GPL", "3.0"),
+        "SPDX-License-Identifier: BSD-3-Clause": ("BSD-3-Clause", None),
+        "This is free and unencumbered software released into the public domain.": ("Unlicense", None),
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License.": ("CC-BY-SA", "4.0"),
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+        "Version 1.3 or any later version published by the Free Software Foundation; with no Invariant Sections.": ("GFDL", "1.3"),
+        "The MIT is a school. Apache 2.0 came out. BSD 3 clause": None,
+    }
+    for text, want in cases.items():
+        found = [match[:2] for match in licenses.match_rules(licenses.known_sentences(text))]
+        assert found == ([want] if want else []), text
