@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import cents
 from ledgerlake.functions.period import period_end
+from ledgerlake.operators.transforms import BROADCAST_LOOKUP_ROWS
 from ledgerlake.plans.storage import materialize
 
 # Items whose number ends in one of these digits are held out for testing.
@@ -106,7 +107,9 @@ def store_features(gold: DataFrame) -> DataFrame:
     names = per.select("category_name").distinct()
     numbered = names.withColumn("_ci", F.row_number().over(Window.orderBy("category_name")) - 1)
     n_categories = numbered.count()
-    indexed = per.join(F.broadcast(numbered), per["category_name"].eqNullSafe(numbered["category_name"]))
+    if n_categories <= BROADCAST_LOOKUP_ROWS:
+        numbered = F.broadcast(numbered)
+    indexed = per.join(numbered, per["category_name"].eqNullSafe(numbered["category_name"]))
     wide = (
         indexed.groupBy("store")
         .pivot("_ci", list(range(n_categories)))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.casts import cents, dollars, sum_to_cent
 from ledgerlake.functions.period import period_end, period_start
 from ledgerlake.operators.ordering import with_positions
+from ledgerlake.operators.transforms import lookup_fits_broadcast
 
 DEFAULT_TOP_K = 10
 
@@ -174,7 +175,9 @@ def ranks_by_sort(per_store: DataFrame) -> DataFrame:
     ties = placed.groupBy("Region", "_cents").agg(F.min("_pos").alias("_tie_first")).select(
         F.col("Region").alias("_tr"), F.col("_cents").alias("_tc"), "_tie_first"
     )
-    joined = placed.join(F.broadcast(regions), placed["Region"].eqNullSafe(F.col("_r"))).join(
+    if lookup_fits_broadcast(regions):
+        regions = F.broadcast(regions)
+    joined = placed.join(regions, placed["Region"].eqNullSafe(F.col("_r"))).join(
         ties, F.col("Region").eqNullSafe(F.col("_tr")) & F.col("_cents").eqNullSafe(F.col("_tc"))
     )
     return joined.select(
