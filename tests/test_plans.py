@@ -45,7 +45,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 
 def test_totals_aggregate_partially_before_the_shuffle(spark, sf001):
     text = plan(jobs.total_revenue(spark, sf001))
-    assert "partial_sum" in text
+    assert "partial_try_sum" in text
     assert text.index("partial_sum") > text.index("Exchange")
 
 
