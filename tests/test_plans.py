@@ -46,7 +46,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_totals_aggregate_partially_before_the_shuffle(spark, sf001):
     text = plan(jobs.total_revenue(spark, sf001))
     assert "partial_try_sum" in text
-    assert text.index("partial_sum") > text.index("Exchange")
+    assert text.index("partial_try_sum") > text.index("Exchange")
 
 
 def test_latest_versions_pre_aggregate_before_the_shuffle(spark, sf001):
