@@ -33,6 +33,9 @@ HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20260715
 
+# Equal rows are drawn in blocks of this many, so that no task lists all repeats of a row.
+REPEATS_PER_BLOCK = 100_000
+
 
 def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K):
     """Aggregate: estimated number of distinct non-null values."""
@@ -81,11 +84,21 @@ def heavy_hitter_items(silver: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
 def sampled_total_revenue(
     gold: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Total revenue estimated from a Bernoulli sample of non-NaN lines."""
-    sample = gold.filter(~F.isnan("sale_dollars")).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    """Total revenue estimated from a Bernoulli sample of non-NaN lines.
+
+    A row is drawn by a hash of its values and of its number among equal rows.  So the
+    same rows give the same sample, whichever files and partitions they lie in."""
+    lines = gold.filter(~F.isnan("sale_dollars"))
+    equal = lines.groupBy(
+        F.xxhash64(F.lit(seed), *[F.col(c) for c in gold.columns]).alias("row"), cents("sale_dollars").alias("cents")
+    ).agg(F.count("*").alias("n"))
+    firsts = F.sequence(F.lit(1).cast("long"), F.col("n"), F.lit(REPEATS_PER_BLOCK).cast("long"))
+    blocks = equal.withColumn("first", F.explode(firsts))
+    repeats = F.sequence("first", F.least(F.col("n"), F.col("first") + REPEATS_PER_BLOCK - 1))
+    share = F.lit(round(fraction * 1_000_000_000))
+    drawn = F.filter(repeats, lambda repeat: F.pmod(F.xxhash64("row", repeat), F.lit(1_000_000_000)) < share)
+    sample = blocks.select("cents", F.size(drawn).cast("long").alias("drawn"))
     return sample.agg(
-        F.count(F.lit(1)).alias("sampled_rows"),
-        (F.coalesce(F.try_sum(cents("sale_dollars")), F.lit(0)) / 100.0 / fraction).alias("revenue_estimate"),
+        F.coalesce(F.sum("drawn"), F.lit(0)).alias("sampled_rows"),
+        (F.coalesce(F.try_sum(F.try_multiply("cents", "drawn")), F.lit(0)) / 100.0 / fraction).alias("revenue_estimate"),
     )

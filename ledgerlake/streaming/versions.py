@@ -13,8 +13,10 @@ Each batch is then merged, at most once, into two append-only outputs:
   version.  The newest row per line is the silver table (merge on read).
   Every ``compact_every`` batches a snapshot of the newest version per
   line (and of the daily sums) is written, and later reads take that
-  snapshot plus only the batches after it, so neither a batch's merge nor
-  a read of the totals lists or rereads all history.
+  snapshot plus only the batches after it.  A snapshot is stored in the order
+  of line numbers, and a merge asks only for the ranges of numbers that its
+  batch touches, so Parquet passes over the rest: new and lately revised
+  lines have high numbers and lie together.
 * daily deltas: for each changed line, +1 line and +amount on the new
   version's day, and -1 and -amount on the day of the version published
   before (looked up among earlier batches' changes).  Their sums are the
@@ -26,13 +28,17 @@ All of it runs on the JVM: the state store, the merge join and the sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.casts import cents
 from ledgerlake.operators import transforms
 from ledgerlake.plans import layers
+from ledgerlake.plans.storage import materialize
 from ledgerlake.sources.schemas import BRONZE_COLUMNS, RAW_SOURCE_COLUMNS
 from ledgerlake.streaming import sinks
 
@@ -47,6 +53,9 @@ CHANGE_SCHEMA = T.StructType(
 # Batches between snapshots of the newest version per line.
 COMPACT_EVERY = 20
 
+# Ranges of line numbers by which a batch's merge reads earlier versions.
+TOUCHED_RANGES = 32
+
 DELTA_SCHEMA = T.StructType([
     T.StructField("sale_date", T.StringType()),
     T.StructField("lines", T.LongType()),
@@ -70,6 +79,17 @@ def newest(changes: DataFrame) -> DataFrame:
     return best.select(KEY, *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
 
 
+def in_touched_ranges(batch: DataFrame, ranges: int = TOUCHED_RANGES) -> Column:
+    """A condition that holds for every line number of ``batch`` and for few others.
+
+    The numbers are cut into ranges of about equal size; each gives its least and
+    greatest, which a scan can compare with the limits that Parquet files record."""
+    dealt = batch.select(KEY).repartitionByRange(ranges, KEY)
+    limits = dealt.groupBy(F.spark_partition_id()).agg(F.min(KEY).alias("least"), F.max(KEY).alias("greatest"))
+    inside = [F.col(KEY).between(F.lit(row["least"]), F.lit(row["greatest"])) for row in limits.collect()]
+    return reduce(or_, inside, F.lit(False))
+
+
 def clean_with_sign(versions: DataFrame, sign: int) -> DataFrame:
     """Versions typed and filtered by the silver rules (no period), dated,
     with a +1 or -1 sign."""
@@ -116,14 +136,22 @@ class LineVersionSinks:
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Snapshot the newest version per line, and the daily sums, through
         batch ``upto``."""
-        sinks.write_batch_once(newest(self.published_before(spark, upto + 1)), self.snapshots, upto)
+        lines = newest(self.published_before(spark, upto + 1))
+        sinks.write_batch_once(lines.repartitionByRange(KEY).sortWithinPartitions(KEY), self.snapshots, upto)
         daily = sinks.summed(self.deltas_before(spark, upto + 1), ["sale_date"], ["lines", "amounts", "cents"])
         sinks.write_batch_once(daily, self.delta_snapshots, upto)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        # Stored for the steps of the merge, or each would update the state anew.
+        self.merge(materialize(batch), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what a batch changes in silver and in the daily sums."""
         spark = batch.sparkSession
         touched = batch.select(F.col(KEY).alias("_touched"))
-        earlier = self.published_before(spark, batch_id)
+        earlier = self.published_before(spark, batch_id).where(in_touched_ranges(batch))
         before = newest(earlier.join(touched, earlier[KEY] == touched["_touched"], "left_semi"))
         before = before.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLUMNS])
         new_struct = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
@@ -136,8 +164,6 @@ class LineVersionSinks:
         )
         sinks.write_batch_once(new_versions, self.changes, batch_id)
         sinks.write_batch_once(daily_deltas(new_versions, old_versions), self.deltas, batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
 
     def silver(self, spark: SparkSession) -> DataFrame:
         """The silver table: newest version per line, cleaned, no period."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.functions.casts import cents
+from ledgerlake.operators.approx import REPEATS_PER_BLOCK, SAMPLE_FRACTION, sampled_total_revenue
 
 
 def test_distinct_invoices_within_error(spark, sf001):
@@ -80,3 +82,23 @@ def test_category_prediction_beats_the_bar(spark, sf001):
     labelled = [r for r in scored if r["label"] is not None]
     accuracy = sum(r["label"] == r["predicted_category"] for r in labelled) / len(labelled)
     assert accuracy >= 0.40
+
+
+def test_sample_does_not_depend_on_where_rows_lie(spark, sf0001):
+    gold = jobs.gold(spark, sf0001)
+    # Repeated rows are drawn one by one.
+    doubled = gold.unionByName(gold)
+    once = [sampled_total_revenue(df).first() for df in (doubled, doubled.repartition(7), doubled.orderBy("store"))]
+    assert once[0] == once[1] == once[2]
+    n, f = doubled.count(), SAMPLE_FRACTION
+    assert abs(once[0]["sampled_rows"] - n * f) <= 3 * math.sqrt(n * f * (1 - f))
+    assert sampled_total_revenue(gold, seed=1).first() != sampled_total_revenue(gold, seed=2).first()
+
+
+def test_sample_of_one_row_repeated_more_often_than_a_block(spark):
+    n, f = 2 * REPEATS_PER_BLOCK + 500, SAMPLE_FRACTION
+    lines = spark.range(n).select(F.lit(2.5).alias("sale_dollars"), F.lit(None).cast("string").alias("store"))
+    found = sampled_total_revenue(lines).first()
+    assert abs(found["sampled_rows"] - n * f) <= 4 * math.sqrt(n * f * (1 - f))
+    assert found["revenue_estimate"] == pytest.approx(found["sampled_rows"] * 2.5 / f)
+    assert tuple(sampled_total_revenue(lines.limit(0)).first()) == (0, 0.0)

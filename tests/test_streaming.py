@@ -143,3 +143,16 @@ def test_stream_results_match_reference_sql(spark, sf001, duck001, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     assert df.columns == [d[0] for d in cur.description]
     assert_same_rows(df, cur.fetchall())
+
+
+def test_merge_reads_only_touched_ranges_of_line_numbers(spark, scratch):
+    numbers = spark.range(1000).select(F.format_string("L%05d", "id").alias(versions.KEY))
+    folder = os.path.join(scratch, "lines")
+    numbers.repartitionByRange(10, versions.KEY).sortWithinPartitions(versions.KEY).write.parquet(folder)
+    batch = numbers.where(f"{versions.KEY} in ('L00003', 'L00990', 'L00999')")
+    found = spark.read.parquet(folder).where(versions.in_touched_ranges(batch))
+    kept = {row[0] for row in found.collect()}
+    assert {"L00003", "L00990", "L00999"} <= kept and len(kept) <= 12
+    assert "PushedFilters: [Or" in found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert spark.read.parquet(folder).where(versions.in_touched_ranges(batch.limit(0))).isEmpty()
