@@ -5,11 +5,14 @@ Hosts are reversed label by label (``www.example.org`` gives ``org.example.www``
 so a host and its subdomains lie side by side, and within a rule's host all URLs
 that it fits form one interval of sorted paths.  URLs and rules are sorted
 together; a sweep carries along the rules that are open at each point, which nest
-inside one another, and the innermost one that still covers a URL fits it.
+inside one another, and the innermost one that still covers a URL fits it.  Of the
+rules that fit under several host suffixes, the longest decides, host and path taken
+together; of equally long ones, that with the longest path.
 
 Each different pair of host and path is judged once, under every host suffix that
 has rules.  A suffix with many URLs is dealt over several sweeps, each with all
-rules of that suffix, so no host gathers in one task.
+rules of that suffix, so no host gathers in one task; rules of other suffixes are
+not repeated.
 
 Defined results for unusual rows: a null URL, or one without ``://``, has an empty
 host and path and no rule; repeated rows are all returned; an empty rule table
@@ -21,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.stored import stored
+
 ALLOW, BLOCK = "allow", "block"
 ROWS_PER_SWEEP = 500_000
 
@@ -77,10 +82,17 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = ALLOW, url: str
     different = urls.select("host", "path").where("host != '' and path != ''").distinct()
     keys = different.withColumn("site", F.explode(host_suffixes(reversed_host(F.col("host"))))).join(sites, "site", "left_semi")
 
-    # As many sweeps per site as keep each one small if all URLs had one host.
-    sweeps = different.count() // ROWS_PER_SWEEP + 1
-    keys = keys.withColumn("sweep", F.pmod(F.xxhash64("host", "path"), F.lit(sweeps)))
-    starts = rules.withColumn("sweep", F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1)))).withColumn("host", F.lit(None).cast("string"))
+    # Sites with more than one sweep are few: each has over ROWS_PER_SWEEP URLs.
+    busy = stored(
+        keys.groupBy("site").count().where(F.col("count") > ROWS_PER_SWEEP)
+        .select("site", F.ceil(F.col("count") / ROWS_PER_SWEEP).alias("sweeps")), "busy_sites",
+    )
+    sweeps = F.coalesce("sweeps", F.lit(1))
+    keys = keys.join(F.broadcast(busy), "site", "left").withColumn("sweep", F.pmod(F.xxhash64("host", "path"), sweeps)).drop("sweeps")
+    starts = (
+        rules.join(F.broadcast(busy), "site", "left").withColumn("sweep", F.explode(F.sequence(F.lit(0).cast("long"), sweeps - 1)))
+        .drop("sweeps").withColumn("host", F.lit(None).cast("string"))
+    )
 
     # Rules come before the URLs that begin where they do.
     sweep = Window.partitionBy("site", "sweep").orderBy("path", F.col("host").asc_nulls_first())
