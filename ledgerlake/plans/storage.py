@@ -66,15 +66,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and cut its lineage.
 
     Uses a reliable checkpoint when the session has a checkpoint directory,
-    otherwise writes Parquet to a fresh scratch folder and reads it back.
-    Either way the data lives on shared storage, so losing an executor does
-    not lose it."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    otherwise :func:`stored`.  Either way the data lives on shared storage, so
+    losing an executor does not lose it."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    path = scratch_path(spark, "materialized")
+    return stored(df)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a DataFrame as Parquet to a fresh scratch folder and read it back.
+
+    For tables as long as the landed lines: a checkpoint keeps whole rows
+    uncompressed, about ten times as large, and later steps can't skip columns."""
+    path = scratch_path(df.sparkSession, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:

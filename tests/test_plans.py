@@ -54,6 +54,13 @@ def test_latest_versions_pre_aggregate_before_the_shuffle(spark, sf001):
     assert "partial_max" in text and "Window" not in text
 
 
+def test_lines_landed_once_are_not_shuffled_for_their_latest_version(spark, sf001):
+    text = plan(quality.latest_versions(tables.raw_invoice_lines(spark, sf001)), "simple")
+    once = text[text.index("LeftAnti"):text.index("LeftSemi")]
+    assert "BroadcastHashJoin" in next(line for line in text.splitlines() if "LeftAnti" in line)
+    assert "Exchange hashpartitioning" not in once.split("SortAggregate")[0]
+
+
 def test_top_k_needs_no_full_sort(spark, sf001):
     text = plan(jobs.top_categories(spark, sf001))
     assert "TakeOrderedAndProject" in text

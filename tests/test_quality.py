@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows
 from ledgerlake import jobs
-from ledgerlake.operators import quality_sql
+from ledgerlake.operators import quality, quality_sql
 
 CASES = [
     ("typed_lines", quality_sql.TYPED_LINES_SQL),
@@ -55,3 +55,15 @@ def test_new_stores_add_up_to_stores(spark, sf001):
 def test_sorted_extract_positions_are_dense(spark, sf001):
     rows = jobs.sorted_extract(spark, sf001).select("row_no").collect()
     assert sorted(r["row_no"] for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_latest_versions_are_the_same_with_and_without_a_broadcast(spark):
+    # Made up: lines landed once, twice at one time with other values, and repeated exactly.
+    lines = spark.createDataFrame(
+        [("a", 1, "x", None), ("b", 2, None, "y"), ("b", 2, "w", "a"), ("b", 1, "z", "z"), ("c", 3, "v", "v"), ("c", 3, "v", "v"), (None, 9, "n", "n")],
+        "k string, t int, p string, q string",
+    )
+    want = [("a", "x", None, 1), ("b", "w", "a", 2), ("c", "v", "v", 3)]
+    for most in (10, 0):
+        found = quality.latest_versions(lines, "k", ["k", "p", "q"], "t", max_broadcast=most)
+        assert sorted(tuple(row) for row in found.collect()) == want
