@@ -1,16 +1,17 @@
 """Continuous upsert of invoice lines, latest version winning.
 
-Arriving raw lines are keyed by invoice line number.  A streaming
-aggregation keeps, per line, the latest version seen so far (``max`` over a
-struct of ``fetched_at`` and the source columns, so ties are broken by the
-columns as text with null lowest) in Spark's state store, partitioned by
-key and checkpointed with the query.  In update mode every micro-batch
-emits the current latest version of each line it touched.
+Arriving raw lines are keyed by invoice line number.  Of each micro-batch only
+the latest version of a line counts (the greatest ``fetched_at``, ties broken by
+the source columns as text with null lowest), and only if it is later than the
+version published before.  What was published is read from the output itself, so
+the stream keeps no state of its own and its memory does not grow with the number
+of lines.
 
-Each batch is then merged, at most once, into two append-only outputs:
+Each batch is merged, at most once, into two append-only outputs:
 
 * silver changes: the lines whose latest version changed, with the new
-  version.  The newest row per line is the silver table (merge on read).
+  version and the one that it replaces.  The newest row per line is the silver
+  table (merge on read).
   Every ``compact_every`` batches a snapshot of the newest version per
   line (and of the daily sums) is written, and later reads take that
   snapshot plus only the batches after it.  A snapshot is stored in the order
@@ -18,12 +19,11 @@ Each batch is then merged, at most once, into two append-only outputs:
   batch touches, so Parquet passes over the rest: new and lately revised
   lines have high numbers and lie together.
 * daily deltas: for each changed line, +1 line and +amount on the new
-  version's day, and -1 and -amount on the day of the version published
-  before (looked up among earlier batches' changes).  Their sums are the
-  daily totals, so a revision that moves a line's amount or day never
+  version's day, and -1 and -amount on the day of the version replaced.  Their
+  sums are the daily totals, so a revision that moves a line's amount or day never
   counts twice.
 
-All of it runs on the JVM: the state store, the merge join and the sums.
+All of it runs on the JVM: the comparison, the merge join and the sums.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.casts import cents
 from ledgerlake.operators import transforms
+from ledgerlake.operators.quality import greatest_version, latest_versions
 from ledgerlake.plans import layers
-from ledgerlake.plans.storage import materialize
-from ledgerlake.sources.schemas import BRONZE_COLUMNS, RAW_SOURCE_COLUMNS
+from ledgerlake.plans.storage import stored
+from ledgerlake.sources.schemas import BRONZE_COLUMNS, RAW_SOURCE_COLUMNS, text_schema
 from ledgerlake.streaming import sinks
 
 KEY = "invoice_line_no"
@@ -56,6 +57,10 @@ COMPACT_EVERY = 20
 # Ranges of line numbers by which a batch's merge reads earlier versions.
 TOUCHED_RANGES = 32
 
+# A change as its batch stores it: also the version replaced, null for a new line.
+REPLACED = "replaced"
+STORED_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField(REPLACED, text_schema(BRONZE_COLUMNS))])
+
 DELTA_SCHEMA = T.StructType([
     T.StructField("sale_date", T.StringType()),
     T.StructField("lines", T.LongType()),
@@ -64,19 +69,16 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-def latest_versions_stream(raw_stream: DataFrame) -> DataFrame:
-    """Per line, the latest version seen so far (a streaming aggregation)."""
-    versions = raw_stream.filter(F.col(KEY).isNotNull()).select(
+def versions_stream(raw_stream: DataFrame) -> DataFrame:
+    """Every arriving version of a numbered line, with its time in microseconds."""
+    return raw_stream.filter(F.col(KEY).isNotNull()).select(
         KEY, F.unix_micros("fetched_at").alias("fetched_us"), *[c for c in RAW_SOURCE_COLUMNS if c != KEY]
     )
-    latest = versions.groupBy(KEY).agg(F.max(F.struct(*VALUE_COLUMNS)).alias("_v"))
-    return latest.select(KEY, *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
 
 
 def newest(changes: DataFrame) -> DataFrame:
     """The newest version per line among change rows."""
-    best = changes.groupBy(KEY).agg(F.max(F.struct(*VALUE_COLUMNS)).alias("_v"))
-    return best.select(KEY, *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS])
+    return latest_versions(changes, KEY, RAW_SOURCE_COLUMNS, "fetched_us").select(KEY, *VALUE_COLUMNS)
 
 
 def in_touched_ranges(batch: DataFrame, ranges: int = TOUCHED_RANGES) -> Column:
@@ -142,28 +144,37 @@ class LineVersionSinks:
         sinks.write_batch_once(daily, self.delta_snapshots, upto)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored for the steps of the merge, or each would update the state anew.
-        self.merge(materialize(batch), batch_id)
+        self.merge(newest(batch), batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Write what a batch changes in silver and in the daily sums."""
+    def changed(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The versions of ``batch`` (one per line) later than those published before,
+        each with the version that it replaces."""
         spark = batch.sparkSession
+        if not any(b < batch_id for b in sinks.committed_batches(spark, self.changes)):
+            return batch.withColumn(REPLACED, F.lit(None).cast(STORED_SCHEMA[REPLACED].dataType))
+        # Stored, since the ranges, the lookup and the comparison each read it.
+        batch = stored(batch)
         touched = batch.select(F.col(KEY).alias("_touched"))
         earlier = self.published_before(spark, batch_id).where(in_touched_ranges(batch))
-        before = newest(earlier.join(touched, earlier[KEY] == touched["_touched"], "left_semi"))
-        before = before.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in VALUE_COLUMNS])
-        new_struct = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-        old_struct = F.struct(*[F.col(f"_old_{c}").alias(c) for c in VALUE_COLUMNS])
-        joined = batch.join(before, KEY, "left")
-        changed = joined.filter(F.col("_old_fetched_us").isNull() | (new_struct > old_struct))
-        new_versions = changed.select(KEY, *VALUE_COLUMNS)
-        old_versions = changed.filter(F.col("_old_fetched_us").isNotNull()).select(
-            KEY, *[F.col(f"_old_{c}").alias(c) for c in VALUE_COLUMNS]
+        touched_before = earlier.join(touched, earlier[KEY] == touched["_touched"], "left_semi")
+        before = greatest_version(touched_before, KEY, RAW_SOURCE_COLUMNS, "fetched_us")
+        before = before.select(
+            KEY, F.struct(*VALUE_COLUMNS).alias("_old"), F.struct(*BRONZE_COLUMNS).alias(REPLACED)
         )
-        sinks.write_batch_once(new_versions, self.changes, batch_id)
-        sinks.write_batch_once(daily_deltas(new_versions, old_versions), self.deltas, batch_id)
+        later = F.col("_old").isNull() | (F.struct(*VALUE_COLUMNS) > F.col("_old"))
+        return batch.join(before, KEY, "left").filter(later).drop("_old")
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what a batch (one version per line) changes in silver and in the daily sums."""
+        spark = batch.sparkSession
+        path = sinks.batch_path(self.changes, batch_id)
+        if not sinks.committed_attempt(spark, path):
+            sinks.write_batch_once(self.changed(batch, batch_id), self.changes, batch_id)
+        changes = spark.read.schema(STORED_SCHEMA).parquet(sinks.committed_attempt(spark, path))
+        replaced = changes.filter(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*")
+        sinks.write_batch_once(daily_deltas(changes, replaced), self.deltas, batch_id)
 
     def silver(self, spark: SparkSession) -> DataFrame:
         """The silver table: newest version per line, cleaned, no period."""
@@ -184,10 +195,9 @@ def start_line_upsert(raw_stream: DataFrame, root: str, available_now: bool = Tr
     """Start the upsert query; returns it and its sinks."""
     out = LineVersionSinks(root, compact_every)
     writer = (
-        latest_versions_stream(raw_stream)
+        versions_stream(raw_stream)
         .writeStream.foreachBatch(out.write)
         .option("checkpointLocation", out.checkpoint)
-        .outputMode("update")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

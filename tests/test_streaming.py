@@ -100,6 +100,18 @@ def test_restart_between_arrivals_neither_loses_nor_doubles(spark, sf0001, scrat
     assert_same_rows(landing.read_landed(spark, land_root + "/bronze"), rows(raw.select(*landing.LANDED_COLUMNS)))
 
 
+def test_upsert_keeps_no_lines_in_memory_between_batches(spark, sf0001, scratch):
+    stream = sources.table_stream(spark, sf0001, tables.RAW_INVOICE_LINES, RAW_SCHEMA)
+    query, out = versions.start_line_upsert(stream, os.path.join(scratch, "upsert"))
+    sinks.run_available(query)
+    assert query.recentProgress and all(not p["stateOperators"] for p in query.recentProgress)
+    # A batch that runs again after its changes were written adds nothing to them.
+    before = rows(out.daily_revenue(spark))
+    out.write(versions.versions_stream(tables.raw_invoice_lines(spark, sf0001)), 0)
+    out.write(versions.versions_stream(tables.raw_invoice_lines(spark, sf0001)), 1)
+    assert sorted(rows(out.daily_revenue(spark))) == sorted(before)
+
+
 def test_on_time_totals_survive_snapshots_and_restarts(spark, sf0001, scratch):
     raw = tables.raw_invoice_lines(spark, sf0001)
     parts = _split_by_time(raw, "fetched_at", 5, os.path.join(scratch, "staged"))
