@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.casts import cents
 from ledgerlake.functions.period import period_end
 from ledgerlake.operators.transforms import BROADCAST_LOOKUP_ROWS
-from ledgerlake.plans.storage import materialize
+from ledgerlake.plans.storage import materialize, stored
 
 # Items whose number ends in one of these digits are held out for testing.
 HELD_OUT_LAST_DIGITS = ("0", "5")
@@ -198,17 +198,21 @@ ANOMALY_THRESHOLD = 6.0
 USUAL_LINES = 5
 
 
-def usual(lines: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Per key, the median of a value, the median distance from it and the
-    number of lines, as ``<name>``, ``<name>_spread`` and ``<name>_lines``.
+def usual(lines: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """Per key, the median of each value, the median distance from it and the
+    number of lines, as ``<name>``, ``<name>_spread`` and ``_lines``.
 
-    Medians come from percentile sketches, which are partial aggregates, so an
-    item on a third of all lines is summarised inside each task first."""
+    ``values`` gives the column for each name.  Medians come from percentile sketches,
+    which are partial aggregates, so an item on a third of all lines is summarised
+    inside each task first."""
     centre = lines.groupBy(*keys).agg(
-        F.percentile_approx(value, 0.5, 10_000).alias(name), F.count(F.lit(1)).alias(f"{name}_lines")
+        F.count(F.lit(1)).alias("_lines"),
+        *[F.percentile_approx(value, 0.5, 10_000).alias(name) for name, value in values.items()],
     )
-    distance = F.abs(F.col(value) - F.col(name))
-    spread = lines.join(centre, keys).groupBy(*keys).agg(F.percentile_approx(distance, 0.5, 10_000).alias(f"{name}_spread"))
+    spread = lines.join(centre, keys).groupBy(*keys).agg(*[
+        F.percentile_approx(F.abs(F.col(value) - F.col(name)), 0.5, 10_000).alias(f"{name}_spread")
+        for name, value in values.items()
+    ])
     return centre.join(spread, keys)
 
 
@@ -219,11 +223,13 @@ def amount_anomalies(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     Bottle counts are compared as logarithms, so that half and double are equally
     far.  A store with fewer than ``USUAL_LINES`` lines of an item is compared with
     all stores.  ``item_lines`` tells how many lines the usual price rests on."""
-    priced = lines.filter(~F.isnan("sale_dollars")).select(
-        "*", (F.col("sale_dollars") / F.col("sale_bottles")).alias("unit_price"), F.log("sale_bottles").alias("_size")
-    )
-    items = usual(priced, ["itemno"], "unit_price", "_price").join(usual(priced, ["itemno"], "_size", "_all"), "itemno")
-    stores = usual(priced, ["store", "itemno"], "_size", "_own")
+    # Stored, since every median and the comparison read the typed lines again.
+    priced = stored(lines.filter(~F.isnan("sale_dollars")).select(
+        "invoice_line_no", "sale_date", "store", "itemno", "sale_bottles", "sale_dollars",
+        (F.col("sale_dollars") / F.col("sale_bottles")).alias("unit_price"), F.log("sale_bottles").alias("_size"),
+    ))
+    items = stored(usual(priced, ["itemno"], {"_price": "unit_price", "_all": "_size"}).withColumnRenamed("_lines", "_price_lines"))
+    stores = usual(priced, ["store", "itemno"], {"_own": "_size"}).withColumnRenamed("_lines", "_own_lines")
     known = F.col("_own_lines") >= USUAL_LINES
     size = F.when(known, F.col("_own")).otherwise(F.col("_all"))
     size_spread = F.when(known, F.col("_own_spread")).otherwise(F.col("_all_spread"))
