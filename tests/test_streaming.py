@@ -112,6 +112,17 @@ def test_upsert_keeps_no_lines_in_memory_between_batches(spark, sf0001, scratch)
     assert sorted(rows(out.daily_revenue(spark))) == sorted(before)
 
 
+def test_changes_store_the_version_they_replace(spark, sf0001, scratch):
+    # Made-up revision: the first line again, on another day.
+    first = tables.raw_invoice_lines(spark, sf0001).filter("invoice_line_no is not null").limit(1)
+    out = versions.LineVersionSinks(os.path.join(scratch, "upsert"))
+    out.write(versions.versions_stream(first), 0)
+    later = first.withColumns({"date": F.lit("2026-01-02"), "fetched_at": F.expr("fetched_at + interval 1 day")})
+    out.write(versions.versions_stream(later), 1)
+    changes = spark.read.parquet(sinks.committed_attempt(spark, sinks.batch_path(out.changes, 1)))
+    assert [r[0] for r in changes.select("replaced.date").collect()] == [first.first()["date"]]
+
+
 def test_on_time_totals_survive_snapshots_and_restarts(spark, sf0001, scratch):
     raw = tables.raw_invoice_lines(spark, sf0001)
     parts = _split_by_time(raw, "fetched_at", 5, os.path.join(scratch, "staged"))
