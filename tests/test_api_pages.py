@@ -8,6 +8,7 @@ import json
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import DataFrame
@@ -201,3 +202,12 @@ def test_merge_twice_changes_nothing(spark, sf001):
     assert_same_rows(twice, once)
     keys = [r[0] for r in once]
     assert len(keys) == len(set(keys))
+
+
+def test_records_leave_a_task_a_few_pages_at_a_time():
+    # Made-up pages of 500 short records each.
+    body = json.dumps([{"invoice_line_no": str(n), "sale_dollars": 1.5} for n in range(500)])
+    keys = {"request_id": list(range(40)), "as_of": [dt.date(2026, 7, 15)] * 40, "page_no": [1] * 40}
+    pages = pa.RecordBatch.from_pydict(keys | {"body": [body] * 40})
+    sizes = [batch.num_rows for batch in api_pages.page_records(iter([pages]))]
+    assert sum(sizes) == 20_000 and max(sizes) < api_pages.RECORDS_AT_ONCE + 500
