@@ -61,6 +61,17 @@ def test_lines_landed_once_are_not_shuffled_for_their_latest_version(spark, sf00
     assert "Exchange hashpartitioning" not in once.split("SortAggregate")[0]
 
 
+def test_duplicate_lines_shuffle_digests_instead_of_rows(spark, sf001):
+    text = plan(quality.duplicate_invoice_lines(tables.raw_invoice_lines(spark, sf001)), "simple")
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and not any("vendor_name" in line for line in shuffles)
+
+
+def test_anomalies_compare_stored_lines_instead_of_typing_them_again(spark, sf001):
+    text = plan(jobs.line_amount_anomalies(spark, sf001))
+    assert "raw_invoice_lines" not in text
+
+
 def test_top_k_needs_no_full_sort(spark, sf001):
     text = plan(jobs.top_categories(spark, sf001))
     assert "TakeOrderedAndProject" in text
