@@ -33,6 +33,7 @@ from ledgerlake.plans.storage import (
     LayerStore,
     scratch_path,
 )
+from ledgerlake.sources.schemas import RAW_SOURCE_COLUMNS
 
 
 def load_regions(store: LayerStore, regions_source: DataFrame) -> DataFrame:
@@ -145,6 +146,8 @@ def store_line_versions(store: LayerStore, raw: DataFrame, buckets: int | None =
     """Store the latest landed version of every line as a table bucketed by
     invoice line number.  The result depends only on the landed rows, so a
     rerun on the same input stores the same rows."""
-    latest = quality.latest_versions(raw)
+    # Bucketing shuffles every row by its number anyway, so all are compared on that way.
+    numbered = raw.filter(F.col("invoice_line_no").isNotNull())
+    latest = quality.greatest_version(numbered, "invoice_line_no", RAW_SOURCE_COLUMNS, "fetched_at")
     key = ("invoice_line_no", buckets or store.default_buckets())
     return store.write(SILVER, LINE_VERSIONS_TABLE, latest, bucket_by=key)
