@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.casts import parse_day, sum_to_cent
+from ledgerlake.functions.casts import sum_to_cent
 from ledgerlake.functions.period import as_date, period_end, period_start
 from ledgerlake.operators import quality, transforms
 from ledgerlake.plans import layers
@@ -99,7 +99,7 @@ def stage_by_sale_month(raw: DataFrame, start: dt.date, end: dt.date) -> DataFra
     month and read back, so later filters on the month read only its
     folders."""
     window = transforms.filter_days(transforms.project_bronze(raw), start, end)
-    staged = window.withColumn(SALE_MONTH, F.date_format(parse_day("date"), "yyyy-MM"))
+    staged = window.withColumn(SALE_MONTH, F.substring("date", 1, 7))
     path = scratch_path(raw.sparkSession, "lines_by_month")
     staged.write.partitionBy(SALE_MONTH).parquet(path)
     return raw.sparkSession.read.schema(staged.schema).parquet(path)

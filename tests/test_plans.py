@@ -7,6 +7,7 @@ import io
 
 from ledgerlake import jobs
 from ledgerlake.operators import quality
+from ledgerlake.plans import layers
 from ledgerlake.sources import tables
 
 
@@ -43,6 +44,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "vendor_name" not in read_schema and "fetched_at" not in read_schema
 
 
+def test_text_is_matched_once_to_filter_and_once_to_type_it(spark, sf001):
+    def matches(df) -> int:
+        # The scan lists the filters above it once more.
+        steps = [line for line in plan(df, "simple").splitlines() if "FileScan" not in line]
+        return sum(line.count("RLIKE") + line.count("regexp_extract") for line in steps)
+
+    assert matches(jobs.bronze(spark, sf001)) == 1
+    # The sale day is only typed; each of the three measures is also filtered by.
+    assert matches(layers.silver_sales(tables.raw_invoice_lines(spark, sf001))) == 7
+
+
 def test_totals_aggregate_partially_before_the_shuffle(spark, sf001):
     text = plan(jobs.total_revenue(spark, sf001))
     assert "partial_try_sum" in text
